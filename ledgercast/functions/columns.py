@@ -58,3 +58,8 @@ def money(c: Column) -> Column:
 def sum_or_zero(c: Column) -> Column:
     """A sum that is 0 rather than null over no rows."""
     return F.coalesce(F.sum(c), F.lit(0))
+
+
+def zero_money() -> Column:
+    """0 as DECIMAL(28,2), the type of summed amounts."""
+    return F.lit(0).cast("decimal(28,2)")
