@@ -35,8 +35,10 @@ def distinct_entries(ledger: DataFrame) -> DataFrame:
     Because copies agree in every column, ``distinct`` over the projected
     columns equals keeping one row per ``entry_id``, and it plans as a
     code-generated hash aggregate (``first`` over strings would need a sort).
+    Hashing on ``entry_id`` alone spreads rows evenly whatever the user skew,
+    and the result stays partitioned by ``entry_id`` for later joins on it.
     """
-    return ledger.distinct()
+    return ledger.repartition("entry_id").distinct()
 
 
 def dated_entries(ledger: DataFrame, columns: list[str] | None = None) -> DataFrame:
