@@ -49,10 +49,14 @@ def _with_headers(lines: DataFrame, hdr: DataFrame) -> DataFrame:
     return lines.join(hdr, "file_name", "left")
 
 
-def classify_lines(uploads: DataFrame) -> DataFrame:
-    """Every non-blank data line with its typed fields and a rejection reason (null if valid)."""
+def classify_lines(uploads: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
+    """Every non-blank data line with its typed fields and a rejection reason (null if valid).
+
+    Headers come from ``header_lines`` (line-1 rows) when given, else from
+    ``uploads`` itself; a stream passes the headers seen so far.
+    """
     data = uploads.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    lines = _with_headers(data, headers(uploads))
+    lines = _with_headers(data, headers(uploads if header_lines is None else header_lines))
     fields = split_fields(F.col("line"))
     lines = lines.withColumn("_fields", F.when(F.col("line").rlike(WELL_FORMED), fields))
 
