@@ -151,3 +151,32 @@ def amount_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaussian kernel density of amounts per direction on a 200-point grid."""
     t, lk = load(spark, tables_dir)
     return profiling.amount_density(t.ledger, lk)
+
+
+PROFILES = {
+    "value_counts": lambda t, lk: profiling.value_counts(t.ledger),
+    "null_counts": lambda t, lk: profiling.null_counts(t.ledger),
+    "constant_columns": lambda t, lk: profiling.constant_columns(t.ledger),
+    "amount_summary": lambda t, lk: profiling.amount_summary(t.ledger, lk),
+    "category_counts": lambda t, lk: profiling.category_counts(t.ledger, lk),
+    "amount_histogram": lambda t, lk: profiling.amount_histogram(t.ledger, lk),
+    "small_amount_histogram": lambda t, lk: profiling.amount_histogram(t.ledger, lk, max_amount=100),
+    "amount_density": lambda t, lk: profiling.amount_density(t.ledger, lk),
+}
+
+
+def ledger_profile_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every ledger profile, write each as a table, and return an index of them.
+
+    The index has one row per profile: its name, row count and folder.
+    """
+    from ledgercast.session import run_dir
+
+    folder = out_dir or run_dir(spark, "ledger_profile")
+    t, lk = load(spark, tables_dir)
+    index = []
+    for name, build in PROFILES.items():
+        path = f"{folder}/{name}"
+        build(t, lk).write.mode("overwrite").parquet(path)
+        index.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(index, "profile string, rows bigint, path string")
