@@ -52,7 +52,7 @@ def labelled_entries(ledger: DataFrame, lookups: Lookups, with_null_users: bool
     return rows.select(
         "user_id", "amount", "direction", "type_label", "agent",
         F.coalesce(F.col("mcc_label"), F.lit(NON_CARD)).alias("mcc_label"),
-        month_start("transaction_date").alias("period"),
+        "transaction_date", month_start("transaction_date").alias("period"),
     )
 
 
@@ -80,14 +80,23 @@ class CountGroup:
 
 
 def user_aggregate(rows: DataFrame, periods: list, vocabulary: list[str],
-                   groups: list[CountGroup] = ()) -> DataFrame:
+                   groups: list[CountGroup] = (), with_summary: bool = False) -> DataFrame:
     """One wide row per user: monthly In/Out sums and category counts.
 
     ``in_<yyyymm>``/``out_<yyyymm>`` are exact sums (null when the user has
     no such rows) and ``n_in_<yyyymm>``/``n_out_<yyyymm>`` count non-null
-    amounts.  ``<group>__<i>`` counts rows at vocabulary key ``i``.
+    amounts.  ``<group>__<i>`` counts rows at vocabulary key ``i``.  With
+    ``with_summary`` the row also carries the roster columns (``entries``,
+    ``first_date``) and the user's amount moments (``amount_n``,
+    ``amount_mean``, ``amount_m2``), from which global statistics combine
+    exactly (Chan et al.'s parallel variance).
     """
     aggs = []
+    if with_summary:
+        x = F.col("amount").cast("double")
+        aggs += [F.count(F.lit(1)).alias("entries"), F.min("transaction_date").alias("first_date"),
+                 F.count("amount").alias("amount_n"), F.avg(x).alias("amount_mean"),
+                 (F.var_pop(x) * F.count("amount")).alias("amount_m2")]
     for p in periods:
         in_month = F.col("period") == F.lit(p)
         for d, tag in ((INCOME, "in"), (EXPENSE, "out")):
@@ -139,7 +148,7 @@ def _trend_columns(values: list[Column], nets: list[Column]) -> list[Column]:
     ]
 
 
-def direction_feature_columns(window: FeatureWindow, direction: str, count_group: str,
+def direction_feature_columns(window: FeatureWindow, direction: str, count_group: str | None,
                               vocabulary: list[str], with_target: bool = True) -> list[Column]:
     """Select list turning a :func:`user_aggregate` row into the feature row."""
     tag = "in" if direction == INCOME else "out"
@@ -156,11 +165,12 @@ def direction_feature_columns(window: FeatureWindow, direction: str, count_group
     cols += [(values[k - 1].cast("double") - avg).alias(f"diff_avg_{k}") for k in range(1, n + 1)]
     cols += [nets[k - 1].cast("double").alias(f"in_out_{k}") for k in range(1, n + 1)]
     cols += unprofit
-    cols.append(counts_map(count_group, vocabulary).alias("counts"))
+    if count_group is not None:
+        cols.append(counts_map(count_group, vocabulary).alias("counts"))
     return cols
 
 
-def net_feature_columns(window: FeatureWindow, count_group: str, vocabulary: list[str],
+def net_feature_columns(window: FeatureWindow, count_group: str | None, vocabulary: list[str],
                         with_target: bool = True) -> list[Column]:
     nets = [money(_money_or_zero(f"in_{_tag(p)}") - _money_or_zero(f"out_{_tag(p)}"))
             for p in window.periods + [window.target]]
@@ -168,10 +178,16 @@ def net_feature_columns(window: FeatureWindow, count_group: str, vocabulary: lis
                                  for k, v in enumerate(nets[:-1], start=1)]
     if with_target:
         cols.append(nets[-1].cast("double").alias("target"))
-    cols.append(counts_map(count_group, vocabulary).alias("counts"))
+    if count_group is not None:
+        cols.append(counts_map(count_group, vocabulary).alias("counts"))
     return cols
 
 
+def monthly_table(ledger: DataFrame, lookups: Lookups, months: list) -> DataFrame:
+    """Per roster user: In and Out sums of the given months, without category counts."""
+    return user_aggregate(labelled_entries(ledger, lookups), sorted(set(months)), [], [])
+
+
 def _window_months(window: FeatureWindow, with_target: bool) -> list:
     return window.periods + ([window.target] if with_target else [])
 
@@ -235,7 +251,7 @@ def reference_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWind
 
     vocab = lookups.vocabulary()
     rows = labelled_entries(ledger, lookups, with_null_users=True)
-    rows = rows.withColumn("month_no", F.month("period"))
+    rows = rows.withColumn("month_no", F.month("period")).drop("transaction_date")
     x = F.col("amount").cast("double")
     aggs = [F.count(F.lit(1)).alias("all__rows"), F.count("amount").alias("amount_n"),
             F.sum("amount").alias("amount_sum"), F.sum(x * x).alias("amount_sq")]
@@ -333,3 +349,17 @@ def net_features_reference(ledger: DataFrame, lookups: Lookups,
     cols = [F.col("user_id")] + [c.alias(f"d{k}") for k, c in enumerate(d[:-1], 1)]
     cols += [d[-1].alias("target"), _ref_counts("all", st).alias("counts")]
     return agg.select(*cols)
+
+
+def amount_moments(summary: DataFrame) -> dict:
+    """Global count, mean and population deviation of amounts from per-user moments."""
+    tot = summary.agg(F.sum("amount_n").alias("n"),
+                      F.sum(F.col("amount_n") * F.col("amount_mean")).alias("s")).first()
+    n = tot["n"] or 0
+    if not n:
+        return {"n": 0, "mean": None, "std": None}
+    mean = tot["s"] / n
+    dev = F.col("amount_mean") - F.lit(mean)
+    m2 = summary.where(F.col("amount_n") > 0).agg(
+        F.sum(F.col("amount_m2") + F.col("amount_n") * dev * dev)).first()[0]
+    return {"n": n, "mean": mean, "std": math.sqrt(max(m2 / n, 0.0))}

@@ -118,46 +118,47 @@ NUMERIC_FEATURES = (["m1", "m2", "m3", "m4", "m5", "avg"] + feat.FLAG_COLUMNS
 
 def _two_windows(ledger: DataFrame, lookups: Lookups, direction: str, train: FeatureWindow,
                  score: FeatureWindow) -> tuple[DataFrame, DataFrame]:
-    """Training and scoring feature tables projected from one shared aggregate."""
-    vocab = lookups.vocabulary()
-    rows = feat.labelled_entries(ledger, lookups)
-    months = sorted(set(train.periods + [train.target] + score.periods + [score.target]))
-    groups = [feat.CountGroup("c", direction, tuple(train.periods)),
-              feat.CountGroup("s", direction, tuple(score.periods))]
-    agg = feat.user_aggregate(rows, months, vocab, groups)
-    return (agg.select(*feat.direction_feature_columns(train, direction, "c", vocab)),
-            agg.select(*feat.direction_feature_columns(score, direction, "s", vocab, False)))
+    """Training and scoring feature tables (without counts) projected from one aggregate."""
+    months = train.periods + [train.target] + score.periods + [score.target]
+    agg = feat.monthly_table(ledger, lookups, months)
+    return (agg.select(*feat.direction_feature_columns(train, direction, None, [])),
+            agg.select(*feat.direction_feature_columns(score, direction, None, [], False)))
 
 
 def feature_drift(ledger: DataFrame, lookups: Lookups, train: FeatureWindow = FeatureWindow(),
                   score: FeatureWindow = FeatureWindow().shifted(1)) -> DataFrame:
-    """Per income feature: mean and population deviation in the training and scoring windows, and the shift."""
+    """Per income feature: mean and population deviation in the training and scoring windows, and the shift.
+
+    Both windows come from one monthly aggregate, and each side's moments
+    are one global aggregate over it.
+    """
     tr, sc = _two_windows(ledger, lookups, INCOME, train, score)
 
-    def moments(df, prefix):
-        return df.agg(*[F.avg(F.col(c).cast("double")).alias(f"{prefix}_mean_{c}") for c in NUMERIC_FEATURES],
-                      *[F.stddev_pop(F.col(c).cast("double")).alias(f"{prefix}_std_{c}")
-                        for c in NUMERIC_FEATURES])
-
-    both = moments(tr, "train").unionByName(moments(sc, "score"), allowMissingColumns=True)
-    one = both.agg(*[F.max(c).alias(c) for c in both.columns])
-    cells = F.array(*[F.struct(F.lit(c).alias("feature"),
-                               F.col(f"train_mean_{c}").alias("train_mean"),
-                               F.col(f"train_std_{c}").alias("train_std"),
-                               F.col(f"score_mean_{c}").alias("score_mean"),
-                               F.col(f"score_std_{c}").alias("score_std")) for c in NUMERIC_FEATURES])
-    out = one.select(F.inline(cells))
+    def moments(df):
+        return df.agg(*[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in NUMERIC_FEATURES],
+                      *[F.stddev_pop(F.col(c).cast("double")).alias(f"std_{c}") for c in NUMERIC_FEATURES])
+
+    def cells(df, side):
+        return df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(f"mean_{c}").alias(f"{side}_mean"),
+                     F.col(f"std_{c}").alias(f"{side}_std")) for c in NUMERIC_FEATURES])))
+
+    out = cells(moments(tr), "train").join(cells(moments(sc), "score"), "feature")
     shift = F.when(F.col("train_std") == 0, F.lit(None).cast("double")).otherwise(
         (F.col("score_mean") - F.col("train_mean")) / F.col("train_std"))
-    return out.withColumn("shift", shift)
+    return out.select("feature", "train_mean", "train_std", "score_mean", "score_std", shift.alias("shift"))
 
 
 def flag_summary(ledger: DataFrame, lookups: Lookups, window: FeatureWindow = FeatureWindow()) -> DataFrame:
-    """How many users carry each warning flag in the income and expense tables, and their share."""
+    """How many users carry each warning flag in the income and expense tables, and their share.
+
+    Both tables are projected from one monthly aggregate.
+    """
     flags = feat.FLAG_COLUMNS + feat.UNPROFIT_COLUMNS
+    agg = feat.monthly_table(ledger, lookups, window.periods + [window.target])
     parts = []
     for name, direction in (("income", INCOME), ("expense", EXPENSE)):
-        df = feat.direction_features(ledger, lookups, direction, window)
+        df = agg.select(*feat.direction_feature_columns(window, direction, None, []))
         one = df.agg(F.count(F.lit(1)).alias("roster"),
                      *[F.count_if(F.col(f) == 1).alias(f) for f in flags])
         cells = F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f).alias("users")) for f in flags])

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgercast.functions.columns import EXPENSE, INCOME
 from ledgercast.ml.design import Design
 from ledgercast.operators import features as feat
-from ledgercast.operators import ledger as ledger_ops
 from ledgercast.operators import splits
 from ledgercast.operators.lookups import Lookups
 from ledgercast.plans.common import load
@@ -21,24 +20,59 @@ from ledgercast.window import SCORING_WINDOW, TRAINING_WINDOW, FeatureWindow
 TARGETS = ("income", "expense", "net")
 
 
-def feature_tables(ledger: DataFrame, lookups: Lookups, target: str,
+def ledger_summary(ledger: DataFrame, lookups: Lookups, target: str,
                    train: FeatureWindow = TRAINING_WINDOW,
-                   score: FeatureWindow = SCORING_WINDOW) -> tuple[DataFrame, DataFrame]:
-    """Training (with target) and scoring (no target) tables from one shared aggregate."""
+                   score: FeatureWindow = SCORING_WINDOW) -> DataFrame:
+    """One pass over the ledger: the per-user aggregate behind every table a job needs.
+
+    Null users form their own row (they count in the amount statistics only).
+    The result is checkpointed to the shared folder, so later steps (roster,
+    statistics, split, both feature windows) never rescan the ledger.
+    """
     vocab = lookups.vocabulary()
-    rows = feat.labelled_entries(ledger, lookups)
+    rows = feat.labelled_entries(ledger, lookups, with_null_users=True)
     months = sorted(set(train.periods + [train.target] + score.periods))
-    direction = {"income": INCOME, "expense": EXPENSE, "net": None}[target]
+    direction = DIRECTIONS[target]
     groups = [feat.CountGroup("c", direction, tuple(train.periods)),
               feat.CountGroup("s", direction, tuple(score.periods))]
-    agg = feat.user_aggregate(rows, months, vocab, groups)
     shared_dir(ledger.sparkSession)
-    agg = agg.checkpoint(eager=True)
+    return feat.user_aggregate(rows, months, vocab, groups, with_summary=True).checkpoint(eager=True)
+
+
+DIRECTIONS = {"income": INCOME, "expense": EXPENSE, "net": None}
+
+
+def windows_of(summary: DataFrame, lookups: Lookups, target: str,
+               train: FeatureWindow = TRAINING_WINDOW,
+               score: FeatureWindow = SCORING_WINDOW) -> tuple[DataFrame, DataFrame]:
+    """Training (with target) and scoring (no target) feature tables of the roster users."""
+    vocab = lookups.vocabulary()
+    users = summary.where(F.col("user_id").isNotNull())
+    direction = DIRECTIONS[target]
     if direction is None:
-        return (agg.select(*feat.net_feature_columns(train, "c", vocab)),
-                agg.select(*feat.net_feature_columns(score, "s", vocab, False)))
-    return (agg.select(*feat.direction_feature_columns(train, direction, "c", vocab)),
-            agg.select(*feat.direction_feature_columns(score, direction, "s", vocab, False)))
+        return (users.select(*feat.net_feature_columns(train, "c", vocab)),
+                users.select(*feat.net_feature_columns(score, "s", vocab, False)))
+    return (users.select(*feat.direction_feature_columns(train, direction, "c", vocab)),
+            users.select(*feat.direction_feature_columns(score, direction, "s", vocab, False)))
+
+
+def feature_tables(ledger: DataFrame, lookups: Lookups, target: str,
+                   train: FeatureWindow = TRAINING_WINDOW,
+                   score: FeatureWindow = SCORING_WINDOW) -> tuple[DataFrame, DataFrame]:
+    """Training and scoring feature tables from one shared, checkpointed aggregate."""
+    return windows_of(ledger_summary(ledger, lookups, target, train, score), lookups, target, train, score)
+
+
+def roster_of(summary: DataFrame) -> DataFrame:
+    """``user_id, first_date, entries`` of every non-null user."""
+    return summary.where(F.col("user_id").isNotNull()).select("user_id", "first_date", "entries")
+
+
+def amount_stats_of(summary: DataFrame) -> DataFrame:
+    """The amount scaling statistics (``column_name, n, mean, std``) as one row."""
+    m = feat.amount_moments(summary)
+    return summary.sparkSession.createDataFrame(
+        [("amount", int(m["n"]), m["mean"], m["std"])], "column_name string, n bigint, mean double, std double")
 
 
 def user_split(roster: DataFrame, seed: int = 42) -> DataFrame:
@@ -60,6 +94,7 @@ class Prepared:
     score: DataFrame
     roster: DataFrame
     design: Design
+    summary: DataFrame | None = None
 
     def rows(self, which: str) -> DataFrame:
         """'all', 'train', 'fit' (train minus validation), 'validation' or 'test' rows."""
@@ -75,12 +110,13 @@ class Prepared:
 
 def prepare(spark: SparkSession, tables_dir: str, target: str = "income", seed: int = 42,
             design_rows: str = "train") -> Prepared:
-    """Load, check lookups, build features and split, and fix the design on ``design_rows``."""
+    """Load, check lookups, summarize the ledger once, split users and fix the design."""
     t, lk = load(spark, tables_dir)
-    train, score = feature_tables(t.ledger, lk, target)
-    roster = ledger_ops.user_roster(t.ledger).select("user_id")
+    summary = ledger_summary(t.ledger, lk, target)
+    train, score = windows_of(summary, lk, target)
+    roster = roster_of(summary)
     split = user_split(roster, seed)
     train = train.join(split, "user_id").checkpoint(eager=True)
-    p = Prepared(t, lk, target, train, score, roster, Design((), ()))
+    p = Prepared(t, lk, target, train, score, roster, Design((), ()), summary)
     p.design = Design.fit(p.rows(design_rows))
     return p

@@ -27,3 +27,14 @@ JOBS = {
 def test_matches_reference_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     assert_same(JOBS[name](spark, path), duck(path), reference_sql(name))
+
+
+def test_job_summary_gives_roster_and_statistics(spark, sf_dir):
+    from ledgercast.plans.common import load
+    from ledgercast.plans.training import amount_stats_of, ledger_summary, roster_of
+
+    t, lk = load(spark, sf_dir)
+    summary = ledger_summary(t.ledger, lk, "income")
+    con = duck(sf_dir)
+    assert_same(roster_of(summary), con, reference_sql("user_roster"))
+    assert_same(amount_stats_of(summary), con, reference_sql("scaler_stats"))
