@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,7 +124,8 @@ def exact_rank_values(rows: DataFrame, group: str, value: str, ranks: dict,
 def amount_summary(ledger: DataFrame, lookups: Lookups) -> DataFrame:
     """Per direction: count, mean, sample deviation, extremes and interpolated quartiles."""
     spark: SparkSession = ledger.sparkSession
-    rows = directed_amounts(ledger, lookups)
+    rows = directed_amounts(ledger, lookups).select("direction", "amount", "cents")
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     stats = rows.groupBy("direction").agg(
         F.count(F.lit(1)).alias("count"), F.avg(F.col("amount").cast("double")).alias("mean"),
         F.stddev_samp(F.col("amount").cast("double")).alias("std"),
@@ -137,6 +139,7 @@ def amount_summary(ledger: DataFrame, lookups: Lookups) -> DataFrame:
                           {int(math.ceil(q * (n - 1))) for q in qs})
         spans[d] = (r["lo"], r["hi"])
     values = exact_rank_values(rows, "direction", "cents", ranks, spans) if info else {}
+    rows.unpersist()
     out = []
     for d in DIRECTIONS:
         r = info.get(d)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +49,7 @@ def choose_smallest(users: DataFrame, k: int, seed: int, salt: str, flag: str =
 def holdout_split(roster: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
     """``user_id, split``: exactly floor(test_fraction * N) users are 'test', the rest 'train'."""
     users = roster.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    users = users.persist(StorageLevel.MEMORY_AND_DISK)
     n = users.count()
     k = int(math.floor(test_fraction * n + 1e-9))
     chosen = choose_smallest(users, k, seed, "holdout")
@@ -56,7 +58,7 @@ def holdout_split(roster: DataFrame, seed: int = 42, test_fraction: float = 0.2)
 
 def validation_split(split: DataFrame, seed: int = 42, fraction: float = 0.1) -> DataFrame:
     """``user_id, validation`` over the train users: exactly ceil(fraction * T) are true."""
-    train = split.where(F.col("split") == "train").select("user_id")
+    train = split.where(F.col("split") == "train").select("user_id").persist(StorageLevel.MEMORY_AND_DISK)
     t = train.count()
     k = int(math.ceil(fraction * t - 1e-9))
     return choose_smallest(train, k, seed, "validation", "validation")

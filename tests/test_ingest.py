@@ -163,3 +163,14 @@ def test_correction_audit_lists_changed_fields(spark, sf_dir):
                                               ("transaction_type", r.old_type, r.new_type),
                                               ("user_id", r.old_user_id, r.new_user_id)) if old != new]
         assert r.changed == expect and r.versions >= 1
+
+
+@pytest.mark.parametrize("name", ["ledger_csv_ingest", "upload_quarantine"])
+def test_ingest_matches_reference_sql(spark, sf_dir, name):
+    from compare import assert_same, duck
+
+    from ledgercast.plans.sql import reference_sql
+
+    df = getattr(ingest, name)(spark, sf_dir)
+    columns = [c for c in df.columns if c != "reason"]
+    assert_same(df, duck(sf_dir), reference_sql(name), columns)

@@ -192,3 +192,14 @@ def test_network_beats_the_mean_on_planted_signal(spark):
     actual = {r.user_id: r.y for r in test.collect()}
     keys = sorted(actual)
     assert _rmse([z[k] for k in keys], [actual[k] for k in keys]) < _rmse([0.0] * len(keys), [actual[k] for k in keys])
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_baseline_metrics_match_reference_sql(spark, request, folder):
+    from compare import assert_same, duck
+
+    from ledgercast.plans.sql import reference_sql
+
+    path = request.getfixturevalue(folder)
+    assert_same(models.baseline_forecast_metrics(spark, path), duck(path),
+                reference_sql("baseline_forecast_metrics"))
