@@ -12,7 +12,7 @@ Two semantics are offered:
 
 * corrected (the default tables): currency sums, plain counts over the
   feature months only, ``in_out = income - expense``;
-* reference (the ``*_reference`` tables): amounts and indicators scaled over
+* parity (the ``*_reference`` tables): amounts and indicators scaled over
   all rows before summing, ``in_out = expense - income`` (flipped sign), and
   counts over all months including the target, for parity with the original
   analysis.
@@ -228,7 +228,7 @@ def net_features(ledger: DataFrame, lookups: Lookups, window: FeatureWindow = Fe
     return agg.select(*net_feature_columns(window, "c", vocab, with_target))
 
 
-# ---------------------------------------------------------------- reference semantics
+# ---------------------------------------------------------------- parity semantics of the original analysis
 
 def _ref_cell(total: Column, n: Column, mu: float, sigma: float) -> Column:
     """Scaled-then-summed cell ``(sum - n*mu)/sigma``; 0 when empty or sigma is 0."""
@@ -238,9 +238,9 @@ def _ref_cell(total: Column, n: Column, mu: float, sigma: float) -> Column:
     return F.when(n > 0, value).otherwise(F.lit(0.0))
 
 
-def reference_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
+def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
                         direction: str | None) -> tuple[DataFrame, dict]:
-    """Per-user aggregate plus the global statistics of the reference scaling.
+    """Per-user aggregate plus the global statistics of the scale-before-sum parity tables.
 
     One pass over the ledger (null users included, as their own group) yields
     both the per-user cells and, summed over users, the amount mean and
@@ -304,7 +304,7 @@ def _ref_counts(prefix: str, stats: dict) -> Column:
 def direction_features_reference(ledger: DataFrame, lookups: Lookups, direction: str,
                                  window: FeatureWindow = FeatureWindow()) -> DataFrame:
     """Income or expense features with the original analysis' scaling, sign and leakage."""
-    agg, st = reference_aggregate(ledger, lookups, window, direction)
+    agg, st = parity_aggregate(ledger, lookups, window, direction)
     mu, sigma = st["mu"], st["sigma"]
     tag = "in" if direction == INCOME else "out"
 
@@ -338,7 +338,7 @@ def direction_features_reference(ledger: DataFrame, lookups: Lookups, direction:
 def net_features_reference(ledger: DataFrame, lookups: Lookups,
                            window: FeatureWindow = FeatureWindow()) -> DataFrame:
     """Net-difference features with the original analysis' scaling: scaled In minus scaled Out."""
-    agg, st = reference_aggregate(ledger, lookups, window, None)
+    agg, st = parity_aggregate(ledger, lookups, window, None)
     mu, sigma = st["mu"], st["sigma"]
 
     def cell(t, mo):
