@@ -104,20 +104,58 @@ def user_aggregate(rows: DataFrame, periods: list, vocabulary: list[str],
             aggs.append(F.sum(F.when(hit, F.col("amount"))).alias(f"{tag}_{_tag(p)}"))
             aggs.append(F.count(F.when(hit, F.col("amount"))).alias(f"n_{tag}_{_tag(p)}"))
             aggs.append(F.count_if(hit).alias(f"rows_{tag}_{_tag(p)}"))
+    inline = len(vocabulary) <= MAX_INLINE_KEYS
     for g in groups:
-        base = F.lit(True)
-        if g.direction is not None:
-            base = base & (F.col("direction") == g.direction)
-        if g.periods is not None:
-            base = base & F.col("period").isin(*[F.lit(p) for p in g.periods])
+        base = _group_condition(g)
         aggs.append(F.count_if(base).alias(f"{g.name}__rows"))
-        for i, key in enumerate(vocabulary):
-            aggs.append(F.count_if(base & key_match(key)).alias(f"{g.name}__{i}"))
-    return rows.groupBy("user_id").agg(*aggs)
+        if inline:
+            for i, key in enumerate(vocabulary):
+                aggs.append(F.count_if(base & key_match(key)).alias(f"{g.name}__{i}"))
+    agg = rows.groupBy("user_id").agg(*aggs)
+    if not inline:
+        for g in groups:
+            agg = agg.join(_keyed_counts(rows, g), "user_id", "left")
+    return agg
+
+
+# Up to this many category keys are counted inline, one conditional count each, in
+# the single per-user aggregate; a larger vocabulary is counted by key instead.
+MAX_INLINE_KEYS = 512
+
+
+def _group_condition(g: CountGroup) -> Column:
+    base = F.lit(True)
+    if g.direction is not None:
+        base = base & (F.col("direction") == g.direction)
+    if g.periods is not None:
+        base = base & F.col("period").isin(*[F.lit(p) for p in g.periods])
+    return base
+
+
+def row_keys() -> Column:
+    """The category keys a labelled row carries (an unknown type code has only its mcc key)."""
+    return F.array_compact(F.array(F.concat(F.lit("type="), F.col("type_label")),
+                                   F.concat(F.lit("agent="), F.col("agent")),
+                                   F.concat(F.lit("mcc="), F.col("mcc_label"))))
+
+
+def _keyed_counts(rows: DataFrame, g: CountGroup) -> DataFrame:
+    """``user_id, <group>__map``: per-key counts for a large vocabulary.
+
+    Keys are counted with a partial aggregate on (user, key); each user's map
+    then holds only keys that user has, bounded by the vocabulary.
+    """
+    keyed = rows.where(_group_condition(g) & F.col("user_id").isNotNull()).select(
+        "user_id", F.explode(row_keys()).alias("k"))
+    per_key = keyed.groupBy("user_id", "k").agg(F.count(F.lit(1)).alias("n"))
+    return per_key.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("k", "n"))).alias(f"{g.name}__map"))
 
 
 def counts_map(group: str, vocabulary: list[str]) -> Column:
     """The non-zero counts of a group as ``map<string,bigint>``."""
+    if len(vocabulary) > MAX_INLINE_KEYS:
+        return F.coalesce(F.col(f"{group}__map"), F.create_map().cast("map<string,bigint>"))
     m = F.map_from_arrays(F.array(*[F.lit(k) for k in vocabulary]),
                           F.array(*[F.col(f"{group}__{i}") for i in range(len(vocabulary))]))
     return F.map_filter(m, lambda k, v: v > 0)
@@ -250,6 +288,7 @@ def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
     from ledgercast.session import shared_dir
 
     vocab = lookups.vocabulary()
+    _check_parity_vocabulary(vocab)
     rows = labelled_entries(ledger, lookups, with_null_users=True)
     rows = rows.withColumn("month_no", F.month("period")).drop("transaction_date")
     x = F.col("amount").cast("double")
@@ -301,6 +340,11 @@ def _ref_counts(prefix: str, stats: dict) -> Column:
     return F.map_from_arrays(F.array(*keys), F.array(*values))
 
 
+def _check_parity_vocabulary(vocab: list[str]) -> None:
+    if len(vocab) > MAX_INLINE_KEYS:
+        raise ValueError(f"parity tables count categories inline; {len(vocab)} keys exceed {MAX_INLINE_KEYS}")
+
+
 def direction_features_reference(ledger: DataFrame, lookups: Lookups, direction: str,
                                  window: FeatureWindow = FeatureWindow()) -> DataFrame:
     """Income or expense features with the original analysis' scaling, sign and leakage."""

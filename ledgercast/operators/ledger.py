@@ -171,12 +171,10 @@ def one_hot_ledger(ledger: DataFrame, lookups: Lookups) -> DataFrame:
 
     An unknown type code has no type or agent, so it carries only its merchant key.
     """
+    from ledgercast.operators.features import row_keys
+
     rows = enriched_ledger(ledger, lookups)
-    keys = F.array_compact(F.array(
-        F.concat(F.lit("type="), F.col("type_label")),
-        F.concat(F.lit("agent="), F.col("agent")),
-        F.concat(F.lit("mcc="), F.col("mcc_label")),
-    ))
+    keys = row_keys()
     indicators = F.map_from_arrays(keys, F.transform(keys, lambda _: F.lit(1)))
     return rows.select("entry_id", "user_id", "period", "direction", "amount",
                        indicators.alias("indicators"))

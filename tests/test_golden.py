@@ -104,3 +104,13 @@ def test_parity_semantics(golden):
     p = 6 / 17
     assert inc["u2"].counts["type=Salary"] == pytest.approx(0.0)
     assert inc["u1"].counts["type=Salary"] == pytest.approx((3 - 4 * p) / math.sqrt(p * (1 - p)))
+
+
+def test_large_vocabulary_path_gives_the_same_counts(spark, data_root, monkeypatch):
+    from ledgercast.plans.common import load
+
+    t, lk = load(spark, f"{data_root}/sf0.001")
+    inline = {r.user_id: r.counts for r in features.income_features(t.ledger, lk).collect()}
+    monkeypatch.setattr(features, "MAX_INLINE_KEYS", 0)
+    keyed = {r.user_id: r.counts for r in features.income_features(t.ledger, lk).collect()}
+    assert keyed == inline
