@@ -165,7 +165,8 @@ def test_correction_audit_lists_changed_fields(spark, sf_dir):
         assert r.changed == expect and r.versions >= 1
 
 
-@pytest.mark.parametrize("name", ["ledger_csv_ingest", "upload_quarantine"])
+@pytest.mark.parametrize("name", ["ledger_csv_ingest", "upload_quarantine", "ledger_upsert", "correction_audit",
+                                  "file_delivery_report"])
 def test_ingest_matches_reference_sql(spark, sf_dir, name):
     from compare import assert_same, duck
 
