@@ -26,9 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.columns import (
-    EXPENSE, INCOME, NON_CARD, amount_or_zero, directed_amount, flag, money, month_start,
-    signed_amount)
+from ledgercast.functions.columns import EXPENSE, INCOME, NON_CARD, flag, money, month_start
 from ledgercast.operators.ledger import distinct_entries
 from ledgercast.operators.lookups import Lookups
 from ledgercast.window import FeatureWindow

@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import (
-    EXPENSE, INCOME, NON_CARD, amount_or_zero, directed_amount, flag, money, month_start,
-    signed_amount)
+    EXPENSE, INCOME, NON_CARD, directed_amount, flag, money, month_start, signed_amount)
 from ledgercast.operators.lookups import Lookups
-from ledgercast.window import FeatureWindow, add_months
+from ledgercast.window import add_months
 
 
 def distinct_entries(ledger: DataFrame) -> DataFrame:

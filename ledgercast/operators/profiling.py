@@ -13,7 +13,6 @@ import math
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgercast.functions.columns import EXPENSE, INCOME
 from ledgercast.operators.ledger import distinct_entries, enriched_ledger

@@ -12,9 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.functions.columns import (
-    zero_money,
-    EXPENSE, INCOME, amount_or_zero, directed_amount, flag, money, signed_amount, sum_or_zero)
+from ledgercast.functions.columns import EXPENSE, INCOME, flag, money, signed_amount, zero_money
 from ledgercast.operators import features as feat
 from ledgercast.operators.ledger import (
     distinct_entries, enriched_ledger, roster_entries, typed_entries)
