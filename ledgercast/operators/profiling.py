@@ -207,9 +207,10 @@ def amount_density(ledger: DataFrame, lookups: Lookups, points: int = 200) -> Da
     """Gaussian kernel density of amounts per direction on an evenly spaced grid.
 
     Bandwidth ``s * n**(-1/5)`` (Scott's rule with the sample deviation).
-    Amounts are first reduced to distinct values with counts; each distinct
-    value then adds its weighted kernel to every grid point, and the partial
-    sums are combined per point.
+    Amounts are first reduced to distinct values with counts; then one
+    aggregate sums every grid point's weighted kernel as its own column, so
+    each map task emits a single partial row per direction and no grid rows
+    are materialized.
     """
     rows = directed_amounts(ledger, lookups)
     x = F.col("amount").cast("double")
@@ -221,23 +222,28 @@ def amount_density(ledger: DataFrame, lookups: Lookups, points: int = 200) -> Da
     if not keep:
         return spark.createDataFrame([], "direction string, point int, amount double, density double")
 
-    def per_dir(name):
-        return F.coalesce(*[F.when(F.col("direction") == d, F.lit(float(r[name]))) for d, r in keep.items()])
+    def grid(r):
+        step = (r["hi"] - r["lo"]) / (points - 1)
+        return [r["hi"] if i == points - 1 else r["lo"] + i * step for i in range(points)]
+
+    grids = {d: grid(r) for d, r in keep.items()}
+    bandwidth = {d: r["s"] * r["n"] ** -0.2 for d, r in keep.items()}
+
+    def per_dir(values: dict):
+        return F.coalesce(*[F.when(F.col("direction") == d, F.lit(float(v))) for d, v in values.items()])
 
-    n_, s_, lo_, hi_ = per_dir("n"), per_dir("s"), per_dir("lo"), per_dir("hi")
-    h = s_ * F.pow(n_, F.lit(-0.2))
     distinct = (rows.where(F.col("direction").isin(*keep))
                 .groupBy("direction", "amount").agg(F.count(F.lit(1)).alias("w")))
-    step = (hi_ - lo_) / F.lit(float(points - 1))
-    grid = distinct.select("direction", x.alias("x"), "w", h.alias("h"), lo_.alias("lo"),
-                           step.alias("step"), n_.alias("n"),
-                           F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    g = F.when(F.col("point") == points - 1, hi_).otherwise(F.col("lo") + F.col("point") * F.col("step"))
-    kernel = F.col("w") * F.exp(-F.pow(g - F.col("x"), 2) / (2 * F.pow(F.col("h"), 2)))
-    summed = grid.groupBy("direction", "point").agg(
-        F.sum(kernel).alias("k"), F.first("h").alias("h"), F.first("n").alias("n"),
-        F.first("lo").alias("lo"), F.first("step").alias("step"))
-    amount = F.when(F.col("point") == points - 1, hi_).otherwise(F.col("lo") + F.col("point") * F.col("step"))
-    density = F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    return summed.select("direction", F.col("point").cast("int").alias("point"),
-                         amount.alias("amount"), density.alias("density"))
+    xs = F.col("amount").cast("double")
+    two_h2 = per_dir({d: 2 * h * h for d, h in bandwidth.items()})
+    sums = distinct.groupBy("direction").agg(*[
+        F.sum(F.col("w") * F.exp(-F.pow(per_dir({d: g[i] for d, g in grids.items()}) - xs, 2) / two_h2))
+        .alias(f"k{i}") for i in range(points)])
+    cells = F.array(*[F.struct(F.lit(i).alias("point"), F.col(f"k{i}").alias("k")) for i in range(points)])
+    norm = per_dir({d: keep[d]["n"] * bandwidth[d] * math.sqrt(2 * math.pi) for d in keep})
+    out = sums.select("direction", F.inline(cells))
+    grid_col = {d: F.array(*[F.lit(float(v)) for v in g]) for d, g in grids.items()}
+    amount = F.coalesce(*[F.when(F.col("direction") == d, F.element_at(arr, F.col("point") + 1))
+                          for d, arr in grid_col.items()])
+    return out.select("direction", F.col("point").cast("int").alias("point"), amount.alias("amount"),
+                      (F.col("k") / norm).alias("density"))
