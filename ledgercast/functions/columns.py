@@ -13,6 +13,7 @@ EXPENSE = "Out"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -47,6 +48,7 @@ def flag(condition: Column) -> Column:
 
 
 def date_lit(day: dt.date) -> Column:
+    """A date literal."""
     return F.lit(day)
 
 

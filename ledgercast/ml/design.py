@@ -16,6 +16,7 @@ NET_NUMERIC = ["d1", "d2", "d3", "d4", "d5"]
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """The numeric feature columns of an income/expense or a net feature table."""
     return DIRECTION_NUMERIC if "m1" in df.columns else NET_NUMERIC
 
 

@@ -130,6 +130,7 @@ class Standardizer:
 
 
 def standardizer(df: DataFrame, columns: list[Column]) -> Standardizer:
+    """Fit per-column means and population deviations over the rows of ``df``."""
     row = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
                  *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
     k = len(columns)

@@ -208,6 +208,7 @@ def direction_feature_columns(window: FeatureWindow, direction: str, count_group
 
 def net_feature_columns(window: FeatureWindow, count_group: str | None, vocabulary: list[str],
                         with_target: bool = True) -> list[Column]:
+    """Select list turning a :func:`user_aggregate` row into the net feature row."""
     nets = [money(_money_or_zero(f"in_{_tag(p)}") - _money_or_zero(f"out_{_tag(p)}"))
             for p in window.periods + [window.target]]
     cols = [F.col("user_id")] + [v.cast("double").alias(f"d{k}")

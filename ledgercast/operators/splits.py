@@ -20,6 +20,7 @@ BUCKET_BITS = 16
 
 
 def user_hash(seed: int, salt: str) -> F.Column:
+    """A 64-bit hash of the seed, a salt naming the split, and the user id."""
     return F.xxhash64(F.lit(int(seed)), F.lit(salt), F.col("user_id"))
 
 

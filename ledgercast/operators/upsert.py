@@ -26,6 +26,7 @@ def upload_winners(valid: DataFrame) -> DataFrame:
 
 
 def stored_entries(ledger: DataFrame, arrived: str = "ingested_at") -> DataFrame:
+    """One row per stored entry with its values and arrival time."""
     return distinct_entries(ledger.select("entry_id", *VALUE_COLUMNS, F.col(arrived).alias("arrived_at")))
 
 

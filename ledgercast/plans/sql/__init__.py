@@ -11,9 +11,11 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
+    """The SQL text of one job."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))

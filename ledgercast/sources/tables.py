@@ -30,6 +30,7 @@ UPLOAD_COLUMNS = {"line_id": "bigint", "file_name": "string", "line_no": "int",
 
 
 def ddl(columns: dict[str, str]) -> str:
+    """A DDL schema string for declared columns."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
