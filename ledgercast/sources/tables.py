@@ -43,6 +43,30 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns.items()])
 
 
+# Header names of the original export that map to the declared column names.
+CSV_ALIASES = {"amount_n26_currency": "amount"}
+
+
+def read_csv_table(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """Read a CSV file with a header, matching columns by header name and casting to the schema.
+
+    Quoted fields may hold commas and doubled quotes.  Columns the file lacks
+    become null; a value that does not parse as its type fails the read (ANSI
+    casts), so bad dates or amounts are never silently dropped.
+    """
+    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+           .option("mode", "FAILFAST").csv(path))
+    for old, new in CSV_ALIASES.items():
+        if old in raw.columns and new not in raw.columns:
+            raw = raw.withColumnRenamed(old, new)
+    cols = []
+    for name, kind in columns.items():
+        value = F.col(f"`{name}`") if name in raw.columns else F.lit(None)
+        value = F.when(value == "", F.lit(None)).otherwise(value) if name in raw.columns else value
+        cols.append(value.cast(kind).alias(name))
+    return raw.select(*cols)
+
+
 @dataclass(frozen=True)
 class LedgerTables:
     """The ledger, the transaction-type lookup and the merchant-group lookup."""
@@ -51,6 +75,14 @@ class LedgerTables:
     entry_types: DataFrame
     merchant_groups: DataFrame
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, ledger_path: str, types_path: str,
+                 groups_path: str) -> "LedgerTables":
+        """The three tables from CSV exports with headers."""
+        return cls(read_csv_table(spark, ledger_path, LEDGER_COLUMNS),
+                   read_csv_table(spark, types_path, ENTRY_TYPE_COLUMNS),
+                   read_csv_table(spark, groups_path, MERCHANT_GROUP_COLUMNS))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LedgerTables":
         return cls(
