@@ -217,3 +217,11 @@ def scaled_amounts(ledger: DataFrame, stats: DataFrame) -> DataFrame:
     else:
         z = (x - F.lit(mean)) / F.lit(std)
     return rows.select("entry_id", z.alias("amount_z"))
+
+
+def inverse_scale(z, stats: DataFrame):
+    """Un-scale a standardized column with the fitted statistics: ``z * std + mean``."""
+    mean, std = amount_statistics(stats)
+    if mean is None or std is None:
+        return F.lit(None).cast("double")
+    return F.col(z) * F.lit(std) + F.lit(mean) if isinstance(z, str) else z * F.lit(std) + F.lit(mean)

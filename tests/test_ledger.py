@@ -42,3 +42,19 @@ def test_job_summary_gives_roster_and_statistics(spark, sf_dir):
     con = duck(sf_dir)
     assert_same(roster_of(summary), con, reference_sql("user_roster"))
     assert_same(amount_stats_of(summary), con, reference_sql("scaler_stats"))
+
+
+def test_scaling_round_trip(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from ledgercast.operators import ledger as ops
+    from ledgercast.sources.tables import LedgerTables
+
+    t = LedgerTables.load(spark, sf_dir)
+    stats = ops.scaler_stats(t.ledger)
+    z = ops.scaled_amounts(t.ledger, stats)
+    back = z.select("entry_id", ops.inverse_scale("amount_z", stats).alias("back"))
+    amounts = ops.distinct_entries(t.ledger.select("entry_id", "amount"))
+    worst = back.join(amounts, "entry_id").agg(
+        F.max(F.abs(F.col("back") - F.col("amount").cast("double")))).first()[0]
+    assert worst < 1e-6
