@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import (
-    EXPENSE, INCOME, NON_CARD, directed_amount, flag, money, month_start, signed_amount)
+    EXPENSE, INCOME, NON_CARD, col, directed_amount, flag, money, month_start, signed_amount)
 from ledgercast.operators.lookups import Lookups
 from ledgercast.window import add_months
 
@@ -224,4 +224,4 @@ def inverse_scale(z, stats: DataFrame):
     mean, std = amount_statistics(stats)
     if mean is None or std is None:
         return F.lit(None).cast("double")
-    return F.col(z) * F.lit(std) + F.lit(mean) if isinstance(z, str) else z * F.lit(std) + F.lit(mean)
+    return col(z) * F.lit(std) + F.lit(mean)
