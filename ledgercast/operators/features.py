@@ -281,7 +281,9 @@ def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
 
     One pass over the ledger (null users included, as their own group) yields
     both the per-user cells and, summed over users, the amount mean and
-    population deviation and each category's share of all rows.  The
+    population deviation and each category's share of all rows.  A user's
+    category counts, like the cells, use the user's dated rows (of the given
+    direction, or of any direction when it is None).  The
     aggregate is checkpointed so the global step does not rescan the ledger.
     """
     from ledgercast.session import shared_dir
@@ -300,10 +302,11 @@ def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
             hit = (F.col("month_no") == mo) & (F.col("direction") == d) & F.col("user_id").isNotNull()
             aggs.append(F.sum(F.when(hit, F.col("amount"))).alias(f"{tag}_m{mo}"))
             aggs.append(F.count(F.when(hit, F.col("amount"))).alias(f"n_{tag}_m{mo}"))
+    base = F.col("period").isNotNull()
     if direction is not None:
-        base = F.col("direction") == direction
-        aggs.append(F.count_if(base).alias("dir__rows"))
-        aggs += [F.count_if(base & key_match(k)).alias(f"dir__{i}") for i, k in enumerate(vocab)]
+        base = base & (F.col("direction") == direction)
+    aggs.append(F.count_if(base).alias("dir__rows"))
+    aggs += [F.count_if(base & key_match(k)).alias(f"dir__{i}") for i, k in enumerate(vocab)]
     shared_dir(ledger.sparkSession)
     agg = rows.groupBy("user_id").agg(*aggs).checkpoint(eager=True)
     totals = agg.agg(
@@ -390,7 +393,7 @@ def net_features_reference(ledger: DataFrame, lookups: Lookups,
     months = [p.month for p in window.periods + [window.target]]
     d = [cell("in", mo) - cell("out", mo) for mo in months]
     cols = [F.col("user_id")] + [c.alias(f"d{k}") for k, c in enumerate(d[:-1], 1)]
-    cols += [d[-1].alias("target"), _ref_counts("all", st).alias("counts")]
+    cols += [d[-1].alias("target"), _ref_counts("dir", st).alias("counts")]
     return agg.select(*cols)
 
 

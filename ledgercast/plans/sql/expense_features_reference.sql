@@ -38,7 +38,7 @@ cells AS (
     COALESCE(SUM(z) FILTER (WHERE direction = 'Out' AND mo = 7), 0) AS o7
   FROM roster r LEFT JOIN z ON z.user_id = r.user_id GROUP BY r.user_id
 ),
-dir_rows AS (SELECT entry_id, user_id FROM lab WHERE user_id IS NOT NULL AND direction = 'Out'),
+dir_rows AS (SELECT entry_id, user_id FROM lab WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL AND direction = 'Out'),
 contrib AS (
   SELECT d.user_id, v.k,
          CASE WHEN v.p >= 1 THEN 0.0
