@@ -26,9 +26,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.columns import EXPENSE, INCOME, NON_CARD, flag, money, month_start
+from ledgercast.functions.columns import EXPENSE, INCOME, NON_CARD, flag, money, month_start, row_keys
 from ledgercast.operators.ledger import distinct_entries
 from ledgercast.operators.lookups import Lookups
+from ledgercast.session import shared_dir
 from ledgercast.window import FeatureWindow
 
 FLAG_COLUMNS = ["one_empty_month", "two_empty_month", "desc_1_month", "desc_2_month"]
@@ -130,13 +131,6 @@ def _group_condition(g: CountGroup) -> Column:
     return base
 
 
-def row_keys() -> Column:
-    """The category keys a labelled row carries (an unknown type code has only its mcc key)."""
-    return F.array_compact(F.array(F.concat(F.lit("type="), F.col("type_label")),
-                                   F.concat(F.lit("agent="), F.col("agent")),
-                                   F.concat(F.lit("mcc="), F.col("mcc_label"))))
-
-
 def _keyed_counts(rows: DataFrame, g: CountGroup) -> DataFrame:
     """``user_id, <group>__map``: per-key counts for a large vocabulary.
 
@@ -286,8 +280,6 @@ def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
     direction, or of any direction when it is None).  The
     aggregate is checkpointed so the global step does not rescan the ledger.
     """
-    from ledgercast.session import shared_dir
-
     vocab = lookups.vocabulary()
     _check_parity_vocabulary(vocab)
     rows = labelled_entries(ledger, lookups, with_null_users=True)

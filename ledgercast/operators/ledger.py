@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import (
-    EXPENSE, INCOME, NON_CARD, col, directed_amount, flag, money, month_start, signed_amount)
+    EXPENSE, INCOME, NON_CARD, col, directed_amount, flag, money, month_start, row_keys, signed_amount)
 from ledgercast.operators.lookups import Lookups
 from ledgercast.window import add_months
 
@@ -170,8 +170,6 @@ def one_hot_ledger(ledger: DataFrame, lookups: Lookups) -> DataFrame:
 
     An unknown type code has no type or agent, so it carries only its merchant key.
     """
-    from ledgercast.operators.features import row_keys
-
     rows = enriched_ledger(ledger, lookups)
     keys = row_keys()
     indicators = F.map_from_arrays(keys, F.transform(keys, lambda _: F.lit(1)))
