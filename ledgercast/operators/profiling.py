@@ -203,14 +203,18 @@ def amount_histogram(ledger: DataFrame, lookups: Lookups, bins: int = 20,
                       F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
+# Grid points summed per aggregate; well below the codegen field limit of 100.
+DENSITY_CHUNK = 50
+
+
 def amount_density(ledger: DataFrame, lookups: Lookups, points: int = 200) -> DataFrame:
     """Gaussian kernel density of amounts per direction on an evenly spaced grid.
 
     Bandwidth ``s * n**(-1/5)`` (Scott's rule with the sample deviation).
-    Amounts are first reduced to distinct values with counts; then one
-    aggregate sums every grid point's weighted kernel as its own column, so
-    each map task emits a single partial row per direction and no grid rows
-    are materialized.
+    Amounts are first reduced to distinct values with counts; then each
+    grid point's weighted kernel is summed as its own column, in chunks of
+    DENSITY_CHUNK points so every aggregate stays within whole-stage codegen,
+    and each map task emits one partial row per direction and chunk.
     """
     rows = directed_amounts(ledger, lookups)
     x = F.col("amount").cast("double")
@@ -236,12 +240,16 @@ def amount_density(ledger: DataFrame, lookups: Lookups, points: int = 200) -> Da
                 .groupBy("direction", "amount").agg(F.count(F.lit(1)).alias("w")))
     xs = F.col("amount").cast("double")
     two_h2 = per_dir({d: 2 * h * h for d, h in bandwidth.items()})
-    sums = distinct.groupBy("direction").agg(*[
-        F.sum(F.col("w") * F.exp(-F.pow(per_dir({d: g[i] for d, g in grids.items()}) - xs, 2) / two_h2))
-        .alias(f"k{i}") for i in range(points)])
-    cells = F.array(*[F.struct(F.lit(i).alias("point"), F.col(f"k{i}").alias("k")) for i in range(points)])
+    out = None
+    for lo in range(0, points, DENSITY_CHUNK):
+        chunk = range(lo, min(points, lo + DENSITY_CHUNK))
+        sums = distinct.groupBy("direction").agg(*[
+            F.sum(F.col("w") * F.exp(-F.pow(per_dir({d: g[i] for d, g in grids.items()}) - xs, 2) / two_h2))
+            .alias(f"k{i}") for i in chunk])
+        cells = F.array(*[F.struct(F.lit(i).alias("point"), F.col(f"k{i}").alias("k")) for i in chunk])
+        part = sums.select("direction", F.inline(cells))
+        out = part if out is None else out.unionByName(part)
     norm = per_dir({d: keep[d]["n"] * bandwidth[d] * math.sqrt(2 * math.pi) for d in keep})
-    out = sums.select("direction", F.inline(cells))
     grid_col = {d: F.array(*[F.lit(float(v)) for v in g]) for d, g in grids.items()}
     amount = F.coalesce(*[F.when(F.col("direction") == d, F.element_at(arr, F.col("point") + 1))
                           for d, arr in grid_col.items()])
