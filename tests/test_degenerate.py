@@ -67,3 +67,18 @@ def test_saved_models_predict_the_same(spark, tmp_path):
     state.save_boosted(gbt, folder)
     loaded = state.load_boosted(folder)
     assert gbt.transform(vec).select("prediction").collect() == loaded.transform(vec).select("prediction").collect()
+
+
+def test_window_across_a_year_boundary(spark, lookups):
+    from ledgercast.window import FeatureWindow
+
+    # Made-up rows from October to March with November empty for everyone.
+    df = made_up_ledger(spark, [(1, "a", "2015-10-05", "SAL", "10.00"), (2, "a", "2015-12-05", "SAL", "30.00"),
+                                (3, "a", "2016-01-05", "SAL", "40.00"), (4, "a", "2016-02-05", "SAL", "50.00"),
+                                (5, "a", "2016-03-05", "SAL", "60.00")])
+    window = FeatureWindow(dt.date(2016, 2, 1), 5)
+    assert window.periods == [dt.date(2015, 10, 1), dt.date(2015, 11, 1), dt.date(2015, 12, 1),
+                              dt.date(2016, 1, 1), dt.date(2016, 2, 1)]
+    row = features.income_features(df, lookups, window).first()
+    assert [row.m1, row.m2, row.m3, row.m4, row.m5, row.target] == [10.0, 0.0, 30.0, 40.0, 50.0, 60.0]
+    assert row.avg == pytest.approx(26.0)
