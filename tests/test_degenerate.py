@@ -82,3 +82,18 @@ def test_window_across_a_year_boundary(spark, lookups):
     row = features.income_features(df, lookups, window).first()
     assert [row.m1, row.m2, row.m3, row.m4, row.m5, row.target] == [10.0, 0.0, 30.0, 40.0, 50.0, 60.0]
     assert row.avg == pytest.approx(26.0)
+
+
+def test_repeated_lookup_key_stops_the_job(spark):
+    from ledgercast.operators.lookups import LookupKeyError, dimension_key_check
+
+    types = spark.createDataFrame([("SAL", "Salary", "In", "Bank"), ("SAL", "Wages", "In", "Bank"),
+                                   (None, "Unknown", "-", "Bank")],
+                                  "type string, explanation string, direction string, agent string")
+    groups = spark.createDataFrame([(1, "Cash")], "mcc_group int, explanation string")
+    check = {r.table_name: r for r in dimension_key_check(types, groups).collect()}
+    assert (check["entry_types"].rows, check["entry_types"].distinct_keys, check["entry_types"].null_keys,
+            check["entry_types"].repeated_keys, check["entry_types"].passed) == (3, 1, 1, 1, False)
+    assert check["merchant_groups"].passed
+    with pytest.raises(LookupKeyError):
+        checked_lookups(types, groups)
