@@ -25,3 +25,19 @@ def write_table(spark: SparkSession, df: DataFrame, job: str, out_dir: str | Non
     path = f"{folder.rstrip('/')}/{name or job}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def run_concurrently(tasks: list):
+    """Run independent jobs from driver threads and return their results in order.
+
+    Jobs whose stages have few tasks (tree levels, small per-user tables)
+    leave most task slots idle; submitting independent jobs together lets the
+    scheduler fill them.  The first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
