@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgercast.llm import pii, quality, repeated_windows, sentencepieces, simhash, token_counts
+from ledgercast.llm import (decontamination, licenses, pii, quality, repeated_windows, sentencepieces, simhash,
+                            token_counts, weighted_fingerprints)
 from ledgercast.llm.files import tokenizer_path
 
 
@@ -42,3 +43,18 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, less passages that documents with smaller ids have too."""
     return repeated_windows.without_repeats(_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited copy and the next document."""
+    return weighted_fingerprints.edited_fingerprints(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark text."""
+    return decontamination.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")).drop("row")
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in documents, line by line."""
+    return licenses.license_notices(_table(spark, tables_dir, "documents"), licenses.default_templates(spark))
