@@ -4,7 +4,9 @@ Every window of a text has a minimiser: among its short runs of words, the first
 in a fixed order.  Neighbouring windows mostly share theirs, so a stretch of
 windows travels as one packed string to the minimiser's bucket, where equal
 windows must meet.  The order puts long runs first; these are rare in any
-language, which keeps buckets of common phrases from growing.
+language, which keeps buckets of common phrases from growing.  Buckets are sent in
+groups, so that many strings are compressed together; the number of groups follows
+``spark.sql.shuffle.partitions``, and a task holds one group at a time.
 
 Equal stretches inside one batch of documents are settled there: only the
 smallest document's copy travels on, so a passage that a third of all documents
@@ -14,18 +16,23 @@ share sends one string per batch.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from ledgercast.llm.sorted_groups import group_starts, whole_groups
 
-RUN_WORDS = 3
-ROWS = 50_000
-STRETCHES = pa.schema([("bucket", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
-                       ("packed", pa.binary())])
+RUN_WORDS = 2
+GROUPS_PER_PARTITION = 4
+PART_BYTES = 16 << 20
+PACKED = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+STRETCHES = pa.schema([("bucket", pa.uint32()), ("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
+                       ("packed", pa.large_binary())])
 RANGES = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
@@ -61,43 +68,64 @@ def stretches(joined: bytes, words: int, window: int) -> tuple[np.ndarray, np.nd
         np.minimum(least, order[shift:shift + len(least)], out=least)
     first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
     stop = np.concatenate((first[1:], [len(least)])) + window - 1
-    return least[first].view(np.int64), first, stop, starts[first], ends[stop - 1]
+    return least[first], first, stop, starts[first], ends[stop - 1]
 
 
-def _travelling(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Stretches for the buckets, and ranges (no packed string) that are settled in the batch."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where their texts exceed :data:`PART_BYTES`."""
     for batch in batches:
-        seen: dict[bytes, list] = {}
-        settled: list[tuple[int, int, int]] = []
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()) // PART_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]))
+
+
+def _travelling(batches: Iterator[pa.RecordBatch], window: int, groups: int) -> Iterator[pa.RecordBatch]:
+    """Each batch's stretches, as one compressed table per group of buckets.
+
+    A stretch that another document of the batch has too, with a smaller key, is
+    settled: it travels without its words.
+    """
+    for batch in _parts(batches):
+        buckets, docs, starts, stops = array("I"), array("q"), array("i"), array("i")
+        packed: list[bytes] = []
+        seen: dict[bytes, int] = {}
         for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
             split = (text.as_py() or b"").split()
             if len(split) < window:
                 continue
             joined = b" ".join(split)
-            for bucket, a, b, i, j in zip(*(x.tolist() for x in stretches(joined, len(split), window))):
-                packed = joined[i:j]
-                known = seen.get(packed)
-                if known is None:
-                    seen[packed] = [bucket, doc, a, b]
-                elif known[1] < doc:
-                    settled.append((doc, a, b))
-                elif known[1] > doc:
-                    settled += [(known[1], x, y) for x, y in zip(known[2::2], known[3::2])]
-                    seen[packed] = [bucket, doc, a, b]
-                else:
-                    known += a, b
-        yield from _stretch_batches(seen, settled)
-
-
-def _stretch_batches(seen: dict[bytes, list], settled: list[tuple[int, int, int]]) -> Iterator[pa.RecordBatch]:
-    rows: list[tuple] = [(doc, doc, a, b, None) for doc, a, b in settled]
-    for packed, (bucket, doc, *places) in seen.items():
-        rows += [(bucket, doc, a, b, packed) for a, b in zip(places[::2], places[1::2])]
-        if len(rows) >= ROWS:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), STRETCHES)], schema=STRETCHES)
-            rows = []
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), STRETCHES)], schema=STRETCHES)
+            bucket, first, stop, begin, end = stretches(joined, len(split), window)
+            for i, j in zip(begin.tolist(), end.tolist()):
+                words = joined[i:j]
+                known = seen.setdefault(words, len(packed))
+                if known < len(packed):
+                    if docs[known] < doc:
+                        words = b""
+                    elif docs[known] > doc:
+                        packed[known], seen[words] = b"", len(packed)
+                packed.append(words)
+                docs.append(doc)
+            buckets.frombytes(bucket.astype(np.uint32).tobytes())
+            starts.frombytes(first.astype(np.int32).tobytes())
+            stops.frombytes(stop.astype(np.int32).tobytes())
+        del seen
+        if packed:
+            table = pa.table([pa.array(np.frombuffer(c, c.typecode)) for c in (buckets, docs, starts, stops)]
+                             + [pa.array(packed, pa.large_binary())], schema=STRETCHES)
+            yield from _by_group(table, groups)
+
+
+def _by_group(table: pa.Table, groups: int) -> Iterator[pa.RecordBatch]:
+    group = table["bucket"].to_numpy() % groups
+    order = np.argsort(group, kind="stable")
+    edges = np.concatenate(([0], np.flatnonzero(np.diff(group[order])) + 1, [len(order)]))
+    table = table.take(pa.array(order))
+    for a, b in zip(edges.tolist(), edges[1:].tolist()):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, STRETCHES, options=PACKED) as stream:
+            stream.write_table(table[a:b].combine_chunks())
+        yield pa.RecordBatch.from_arrays([pa.array([int(group[order[a]])], pa.int64()),
+                                          pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["group", "stretches"])
 
 
 def _repeats(rows: list[tuple[int, int, bytes]], window: int) -> Iterator[tuple[int, int, int]]:
@@ -113,24 +141,29 @@ def _repeats(rows: list[tuple[int, int, bytes]], window: int) -> Iterator[tuple[
             if first.setdefault(w, doc) > doc:
                 first[w] = doc
     for doc, start, windows in placed:
+        begun = None
         for i, w in enumerate(windows):
             if first[w] < doc:
-                yield doc, start + i, start + i + window
+                begun = i if begun is None else begun
+            elif begun is not None:
+                yield doc, start + begun, start + i - 1 + window
+                begun = None
+        if begun is not None:
+            yield doc, start + begun, start + len(windows) - 1 + window
 
 
 def _meeting(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Ranges of repeated words, from stretches sorted by bucket."""
-    for rows in whole_groups(batches, ["bucket"]):
-        settled = rows.filter(rows["packed"].is_null())
-        if len(settled):
-            yield from settled.select(RANGES.names).combine_chunks().to_batches()
-        rows = rows.filter(rows["packed"].is_valid())
-        edges = np.concatenate(([0], group_starts(rows, ["bucket"]), [len(rows)]))
-        several = np.repeat(np.diff(edges) > 1, np.diff(edges))
-        rows = rows.filter(pa.array(several)) if len(rows) else rows
-        edges = [0, *group_starts(rows, ["bucket"]).tolist(), len(rows)]
-        places = list(zip(*(rows[c].to_pylist() for c in ("doc", "start", "packed"))))
-        found = [r for a, b in zip(edges, edges[1:]) if b - a > 1 for r in _repeats(places[a:b], window)]
+    """Ranges of repeated words, from all stretches of one group of buckets after another."""
+    for rows in whole_groups(batches, ["group"]):
+        table = pa.concat_tables(pa.ipc.open_stream(t.as_py()).read_all() for t in rows["stretches"])
+        settled = pc.equal(pc.binary_length(table["packed"]), 0)
+        yield from table.filter(settled).select(RANGES.names).combine_chunks().to_batches()
+        table = table.filter(pc.invert(settled)).sort_by("bucket")
+        edges = np.concatenate(([0], group_starts(table, ["bucket"]), [len(table)]))
+        sizes = np.diff(edges)
+        table = table.filter(pa.array(np.repeat(sizes > 1, sizes)))
+        places = zip(*(table[c].to_pylist() for c in ("doc", "start", "packed")))
+        found = [r for n in sizes[sizes > 1].tolist() for r in _repeats(list(islice(places, n)), window)]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), RANGES)], schema=RANGES)
 
@@ -142,11 +175,11 @@ def repeated_ranges(docs: DataFrame, window: int = 13, key: str = "doc_id", text
     """
     if window < RUN_WORDS:
         raise ValueError(f"window must be at least {RUN_WORDS} words")
+    groups = GROUPS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (docs.where(F.col(key).isNotNull())
             .select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
-            .mapInArrow(lambda b: _travelling(b, window),
-                        "bucket long, doc long, start int, stop int, packed binary")
-            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(lambda b: _travelling(b, window, groups), "group long, stretches binary")
+            .repartition("group").sortWithinPartitions("group")
             .mapInArrow(lambda b: _meeting(b, window), "doc long, start int, stop int")
             .groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("ranges")))
 
