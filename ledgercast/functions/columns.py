@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,11 +45,6 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def date_lit(day: dt.date) -> Column:
-    """A date literal."""
-    return F.lit(day)
-
-
 def money(c: Column) -> Column:
     """Sums of ledger amounts keep cents exactly, as DECIMAL(28,2)."""
     return c.cast("decimal(28,2)")

@@ -109,7 +109,7 @@ def min_norm_ols(df: DataFrame, design: Design, label: str = "target") -> Linear
     r = _combine(_triangular_blocks(wide, cols, means), p + 1)
     rxx, rxy = r[:p, :p], r[:p, p]
     u, s, vt = np.linalg.svd(rxx)
-    cutoff = np.finfo(float).eps * max(n, p) * (s[0] if s.size else 0.0)
+    cutoff = np.finfo(float).eps * p * (s[0] if s.size else 0.0)
     inv = np.where(s > cutoff, 1.0 / np.where(s > cutoff, s, 1.0), 0.0)
     w = vt.T @ (inv * (u.T @ rxy))
     intercept = means[-1] - float(np.dot(means[:-1], w))

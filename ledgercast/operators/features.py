@@ -286,7 +286,8 @@ def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
     rows = rows.withColumn("month_no", F.month("period")).drop("transaction_date")
     x = F.col("amount").cast("double")
     aggs = [F.count(F.lit(1)).alias("all__rows"), F.count("amount").alias("amount_n"),
-            F.sum("amount").alias("amount_sum"), F.sum(x * x).alias("amount_sq")]
+            F.avg(x).alias("amount_mean"), (F.var_pop(x) * F.count("amount")).alias("amount_m2"),
+            F.min("amount").alias("amount_min"), F.max("amount").alias("amount_max")]
     aggs += [F.count_if(key_match(k)).alias(f"all__{i}") for i, k in enumerate(vocab)]
     months = [p.month for p in window.periods + [window.target]]
     for mo in months:
@@ -302,15 +303,14 @@ def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
     shared_dir(ledger.sparkSession)
     agg = rows.groupBy("user_id").agg(*aggs).checkpoint(eager=True)
     totals = agg.agg(
-        F.sum("all__rows").alias("rows"), F.sum("amount_n").alias("n"),
-        F.sum("amount_sum").alias("s"), F.sum("amount_sq").alias("sq"),
+        F.sum("all__rows").alias("rows"), F.min("amount_min").alias("low"), F.max("amount_max").alias("high"),
         *[F.sum(f"all__{i}").alias(f"k{i}") for i in range(len(vocab))]).first()
-    n, rows_total = totals["n"] or 0, totals["rows"] or 0
-    mu = float(totals["s"]) / n if n else None
-    var = max(float(totals["sq"]) / n - mu * mu, 0.0) if n else None
+    rows_total = totals["rows"] or 0
+    moments = amount_moments(agg)
+    constant = totals["low"] == totals["high"]
     shares = {k: totals[f"k{i}"] / rows_total for i, k in enumerate(vocab)
               if rows_total and totals[f"k{i}"]}
-    stats = {"mu": mu, "sigma": math.sqrt(var) if var is not None else None,
+    stats = {"mu": moments["mean"], "sigma": 0.0 if constant and moments["n"] else moments["std"],
              "shares": shares, "vocabulary": vocab}
     return agg.where(F.col("user_id").isNotNull()), stats
 

@@ -142,8 +142,7 @@ def user_month_grid(ledger: DataFrame, lookups: Lookups,
     periods = [add_months(first, k) for k in range(months)]
     rows = roster_entries(ledger, lookups,
                           ["entry_id", "user_id", "transaction_date", "transaction_type", "amount"])
-    wide = rows.where(F.col("period").isNull() | F.col("period").between(periods[0], periods[-1]))
-    wide = wide.groupBy("user_id").agg(*_month_sums(periods))
+    wide = rows.groupBy("user_id").agg(*_month_sums(periods))
     zero = F.lit(0).cast("decimal(28,2)")
     cells = []
     for k, p in enumerate(periods, start=1):

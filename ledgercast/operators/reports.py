@@ -93,7 +93,6 @@ def rolling_net_features(ledger: DataFrame, lookups: Lookups,
     periods = [add_months(first, k) for k in range(months)]
     rows = roster_entries(ledger, lookups,
                           ["entry_id", "user_id", "transaction_date", "transaction_type", "amount"])
-    rows = rows.where(F.col("period").isNull() | F.col("period").between(periods[0], periods[-1]))
     wide = rows.groupBy("user_id").agg(*[
         F.sum(F.when(F.col("period") == F.lit(p), signed_amount())).alias(f"net_{k}")
         for k, p in enumerate(periods)])

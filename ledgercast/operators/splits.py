@@ -48,7 +48,10 @@ def choose_smallest(users: DataFrame, k: int, seed: int, salt: str, flag: str =
 
 
 def holdout_split(roster: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    """``user_id, split``: exactly floor(test_fraction * N) users are 'test', the rest 'train'."""
+    """``user_id, split``: exactly floor(test_fraction * N) users are 'test', the rest 'train'.
+
+    ``roster`` is any table with a ``user_id`` column, such as the ledger itself.
+    """
     users = roster.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     users = users.persist(StorageLevel.MEMORY_AND_DISK)
     n = users.count()

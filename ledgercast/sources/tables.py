@@ -78,8 +78,15 @@ class LedgerTables:
     @classmethod
     def from_csv(cls, spark: SparkSession, ledger_path: str, types_path: str,
                  groups_path: str) -> "LedgerTables":
-        """The three tables from CSV exports with headers."""
-        return cls(read_csv_table(spark, ledger_path, LEDGER_COLUMNS),
+        """The three tables from CSV exports with headers.
+
+        An export without ``entry_id`` lists each transaction once, so every row
+        gets an id of its own and equal transactions all count.
+        """
+        ledger = read_csv_table(spark, ledger_path, LEDGER_COLUMNS)
+        if "entry_id" not in spark.read.option("header", True).csv(ledger_path).columns:
+            ledger = ledger.withColumn("entry_id", F.monotonically_increasing_id())
+        return cls(ledger,
                    read_csv_table(spark, types_path, ENTRY_TYPE_COLUMNS),
                    read_csv_table(spark, groups_path, MERCHANT_GROUP_COLUMNS))
 

@@ -22,7 +22,7 @@ HEADER_BROADCAST_MAX_FILES = 200_000
 
 # A quoted field or a bare field, matched possessively so junk lines cannot backtrack.
 FIELD = '"(?:[^"]|"")*+"|[^,"]*+'
-WELL_FORMED = f"^(?:{FIELD})(?:,(?:{FIELD}))*+$"
+WELL_FORMED = f"^(?:{FIELD})(?:,(?:{FIELD}))*+\\z"
 NEXT_FIELD = f",({FIELD})"
 
 
@@ -67,12 +67,12 @@ def classify_lines(uploads: DataFrame, header_lines: DataFrame | None = None) ->
     raw = {f: field(f) for f in LEDGER_FIELDS}
     lines = lines.select("*", *[raw[f].alias(f"_raw_{f}") for f in LEDGER_FIELDS])
     r = {f: F.col(f"_raw_{f}") for f in LEDGER_FIELDS}
-    entry_id = F.when(r["entry_id"].rlike("^[0-9]+$"), r["entry_id"].try_cast("bigint"))
-    date = F.when(r["transaction_date"].rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    entry_id = F.when(r["entry_id"].rlike("^[0-9]+\\z"), r["entry_id"].try_cast("bigint"))
+    date = F.when(r["transaction_date"].rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"),
                   F.try_to_date(r["transaction_date"], "yyyy-MM-dd"))
     date = F.when(F.date_format(date, "yyyy-MM-dd") == r["transaction_date"], date)
-    amount = F.when(r["amount"].rlike("^[0-9]+(\\.[0-9]{1,2})?$"), r["amount"].try_cast("decimal(18,2)"))
-    mcc = F.when(r["mcc_group"].rlike("^[0-9]+$"), r["mcc_group"].try_cast("int"))
+    amount = F.when(r["amount"].rlike("^[0-9]+(\\.[0-9]{1,2})?\\z"), r["amount"].try_cast("decimal(18,2)"))
+    mcc = F.when(r["mcc_group"].rlike("^[0-9]+\\z"), r["mcc_group"].try_cast("int"))
     mcc_ok = (r["mcc_group"] == "") | mcc.isNotNull()
     all_present = None
     for f in LEDGER_FIELDS:

@@ -11,7 +11,7 @@ from ledgercast.sources.tables import UPLOAD_COLUMNS, ddl
 
 
 def start_upload_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Stream Parquet files of upload lines from ``source_dir`` into valid and quarantine tables.
 
     Each micro-batch first stores its header lines, then classifies its data
