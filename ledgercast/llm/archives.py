@@ -23,6 +23,8 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledgercast.plans.common import write_table
+
 VERSION_FIELDS = {"1": "URL IP-address Archive-date Content-type Archive-length",
                   "2": "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename "
                        "Archive-length"}
@@ -150,10 +152,10 @@ def convert(spark: SparkSession, source: str, target: str, number_header: str, l
     Equal payloads are found on digests alone.
     """
     records = read_arc(spark, source, number_header)
-    kept = (records.where(F.length("payload") >= least_bytes).groupBy("digest")
-            .agg(F.max(F.struct("number", "url", "date")).alias("last"), F.count("*").alias("n")).where("n > 1")
-            .select("digest", F.col("last.number").alias("kept"), F.col("last.url").alias("kept_url"),
-                    F.col("last.date").alias("kept_date")))
+    kept = write_table(spark, records.where(F.length("payload") >= least_bytes).groupBy("digest")
+                       .agg(F.max(F.struct("number", "url", "date")).alias("last"), F.count("*").alias("n")).where("n > 1")
+                       .select("digest", F.col("last.number").alias("kept"), F.col("last.url").alias("kept_url"),
+                               F.col("last.date").alias("kept_date")), "kept-payloads")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows():

@@ -38,6 +38,10 @@ def features(text: bytes) -> np.ndarray:
     return out
 
 
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A linear model of :func:`features`; scores are between 0 and 1, higher is better."""
@@ -47,7 +51,7 @@ class QualityModel:
     bias: float
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip((rows - self.centre) @ self.weights + self.bias, -30, 30)))
+        return _logistic((rows - self.centre) @ self.weights + self.bias)
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 800,
@@ -64,7 +68,7 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     w = np.zeros(p.shape[1], np.float32)
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        at_p, at_u = 1 / (1 + np.exp(-p @ w)), 1 / (1 + np.exp(-u @ w))
+        at_p, at_u = _logistic(p @ w), _logistic(u @ w)
         as_negative = np.logaddexp(0, u @ w).mean() - prior * np.logaddexp(0, p @ w).mean()
         gradient = u.T @ at_u / len(u) - prior * (p.T @ at_p) / len(p)
         if as_negative < 0:

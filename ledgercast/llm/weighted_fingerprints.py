@@ -5,9 +5,10 @@ fingerprint's places by its hash; within a place, gamma-distributed numbers draw
 from the word's hash turn weights into sample values, and the word with the least
 value is the sample, together with the step its weight has reached.  Two texts
 have the same sample in a place with a probability equal to their generalised
-Jaccard similarity (shared weight over combined weight), so the share of equal
-places estimates it.  A place without words repeats the sample of the next place
-that has one.
+Jaccard similarity (shared weight over combined weight) there, so the share of
+equal places estimates it.  A place without words repeats the sample of the next
+place that has one.  The estimate suits texts of many different words: one word
+that makes up most of a text still decides one place only.
 
 Everything runs as built-in SQL functions, within a row.
 """
