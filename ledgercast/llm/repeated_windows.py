@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, functions as F
 from ledgercast.llm.sorted_groups import group_starts, whole_groups
 
 RUN_WORDS = 2
-GROUPS_PER_PARTITION = 4
-PART_BYTES = 16 << 20
+GROUPS_PER_PARTITION = 2
+PART_BYTES = 4 << 20
 PACKED = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
 STRETCHES = pa.schema([("bucket", pa.uint32()), ("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
                        ("packed", pa.large_binary())])
@@ -113,6 +113,8 @@ def _travelling(batches: Iterator[pa.RecordBatch], window: int, groups: int) ->
             table = pa.table([pa.array(np.frombuffer(c, c.typecode)) for c in (buckets, docs, starts, stops)]
                              + [pa.array(packed, pa.large_binary())], schema=STRETCHES)
             yield from _by_group(table, groups)
+            del table
+            pa.default_memory_pool().release_unused()
 
 
 def _by_group(table: pa.Table, groups: int) -> Iterator[pa.RecordBatch]:
@@ -155,6 +157,7 @@ def _repeats(rows: list[tuple[int, int, bytes]], window: int) -> Iterator[tuple[
 def _meeting(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Ranges of repeated words, from all stretches of one group of buckets after another."""
     for rows in whole_groups(batches, ["group"]):
+        pa.default_memory_pool().release_unused()
         table = pa.concat_tables(pa.ipc.open_stream(t.as_py()).read_all() for t in rows["stretches"])
         settled = pc.equal(pc.binary_length(table["packed"]), 0)
         yield from table.filter(settled).select(RANGES.names).combine_chunks().to_batches()
