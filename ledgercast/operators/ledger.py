@@ -98,6 +98,14 @@ def monthly_cashflow(ledger: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def merchant_cashflow(ledger: DataFrame, lookups: Lookups) -> DataFrame:
+    """Per user, month and merchant label: expense entries and their sum (null amounts add 0)."""
+    rows = enriched_ledger(ledger, lookups).where(F.col("direction") == EXPENSE)
+    return rows.groupBy("user_id", "period", "mcc_label").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.coalesce(money(F.sum("amount")), F.lit(0).cast("decimal(28,2)")).alias("spend"))
+
+
 def user_roster(ledger: DataFrame) -> DataFrame:
     """Every distinct non-null user with the earliest date and the number of entries."""
     rows = distinct_entries(ledger.where(F.col("user_id").isNotNull())

@@ -17,6 +17,12 @@ def monthly_cashflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.monthly_cashflow(t.ledger, lk)
 
 
+def monthly_cashflow_by_merchant_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each user spent per month and merchant group."""
+    t, lk = load(spark, tables_dir)
+    return ops.merchant_cashflow(t.ledger, lk)
+
+
 def enriched_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction with its type label, direction, agent, merchant label and month."""
     t, lk = load(spark, tables_dir)

@@ -8,6 +8,7 @@ from ledgercast.plans.sql import reference_sql
 
 JOBS = {
     "monthly_cashflow": ledger.monthly_cashflow,
+    "monthly_cashflow_by_merchant_user": ledger.monthly_cashflow_by_merchant_user,
     "enriched_ledger": ledger.enriched_ledger,
     "one_hot_ledger": ledger.one_hot_ledger,
     "ledger_dedup": ledger.ledger_dedup,
