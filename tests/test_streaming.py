@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.operators.lookups import checked_lookups
@@ -44,13 +45,26 @@ def test_dedup_stream_keeps_each_entry_once(spark, tmp_path):
     assert ids == [1, 2, 3, 4, 5]
 
 
-def test_cashflow_stream_updates_months_without_double_counting(spark, tmp_path):
+def test_dedup_stream_keeps_late_entries_and_drops_late_copies(spark, tmp_path):
+    f = folders(tmp_path)
+    start = lambda: dedup.start_ledger_dedup(spark, f["landing"], f["out"], f["checkpoint"])
+    row = lambda entry, hour: (entry, "a", "2016-02-03", "PUR", "1.00", hour)
+    # Entry 3 first arrives after rows that are stamped ten days later.
+    for batch in ([row(1, 1)], [row(2, 241)], [row(3, 2), row(1, 1)]):
+        ledger_rows(spark, batch).write.mode("append").parquet(f["landing"])
+        start().awaitTermination()
+    assert sorted(r.entry_id for r in spark.read.parquet(f["out"]).collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 20])
+def test_cashflow_stream_updates_months_without_double_counting(spark, tmp_path, compact_every):
     f = folders(tmp_path)
     types = spark.createDataFrame([("SAL", "Salary", "In", "Bank"), ("PUR", "Purchase", "Out", "Card")],
                                   "type string, explanation string, direction string, agent string")
     groups = spark.createDataFrame([(1, "Cash")], "mcc_group int, explanation string")
     lk = checked_lookups(types, groups)
-    run_twice(spark, f, lambda: cashflow.start_monthly_cashflow(spark, f["landing"], lk, f["out"], f["checkpoint"]))
+    run_twice(spark, f, lambda: cashflow.start_monthly_cashflow(
+        spark, f["landing"], lk, f["out"], f["checkpoint"], compact_every=compact_every))
     got = {(r.user_id, r.period.isoformat()): (float(r.income), float(r.expense), float(r.net), r.entries)
            for r in cashflow.current_cashflow(spark, f["out"]).collect()}
     assert got == {("a", "2016-02-01"): (100.0, 30.0, 70.0, 2), ("a", "2016-01-01"): (50.0, 0.0, 50.0, 1),
