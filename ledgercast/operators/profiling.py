@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import EXPENSE, INCOME
 from ledgercast.operators.ledger import distinct_entries, enriched_ledger
 from ledgercast.operators.lookups import Lookups
+from ledgercast.session import shared_dir
 
 PROFILED_CATEGORIES = ["transaction_type", "mcc_group", "dataset_transaction", "dataset_user"]
 DIRECTIONS = [INCOME, EXPENSE]
@@ -55,24 +55,51 @@ def constant_columns(ledger: DataFrame) -> DataFrame:
     return one.select(F.inline(F.array(*cells))).where("constant").drop("constant")
 
 
-def directed_amounts(ledger: DataFrame, lookups: Lookups, max_amount=None) -> DataFrame:
+def directed_amounts(ledger: DataFrame, lookups: Lookups) -> DataFrame:
     """Non-null amounts of In and Out entries, each entry once, with integer cents."""
     rows = distinct_entries(ledger.select("entry_id", "transaction_type", "amount"))
     types = lookups.entry_types.select("type", "direction")
     rows = rows.join(types, rows["transaction_type"] == types["type"])
     rows = rows.where(F.col("direction").isin(*DIRECTIONS) & F.col("amount").isNotNull())
-    if max_amount is not None:
-        rows = rows.where(F.col("amount") <= F.lit(max_amount))
     return rows.select("direction", "amount",
                        (F.col("amount") * 100).cast("bigint").alias("cents"))
 
 
+def amount_counts(ledger: DataFrame, lookups: Lookups) -> DataFrame:
+    """How often each amount occurs: ``direction, cents, n``, written once.
+
+    All distribution profiles derive from this table, so copies are removed from
+    the ledger only once.
+    """
+    shared_dir(ledger.sparkSession)
+    return directed_amounts(ledger, lookups).groupBy("direction", "cents").agg(
+        F.count(F.lit(1)).alias("n")).checkpoint()
+
+
+def _moments(counts: DataFrame) -> dict[str, dict]:
+    """Per direction: count, mean and sample deviation in currency, lowest and highest cents."""
+    wide = "decimal(18,0)"
+    first = counts.groupBy("direction").agg(
+        F.sum("n").alias("n"), F.sum(F.col("cents").cast(wide) * F.col("n").cast(wide)).alias("total"),
+        F.min("cents").alias("lo"), F.max("cents").alias("hi")).collect()
+    out = {r["direction"]: {"n": r["n"], "mean": float(r["total"] / r["n"]) / 100, "std": None,
+                            "lo": r["lo"], "hi": r["hi"]} for r in first}
+    if out:
+        mean = F.coalesce(*[F.when(F.col("direction") == d, F.lit(m["mean"])) for d, m in out.items()])
+        squares = counts.groupBy("direction").agg(F.sum(F.col("n") * F.pow(F.col("cents") / 100 - mean, 2)).alias("s"))
+        for r in squares.collect():
+            m = out[r["direction"]]
+            if m["n"] >= 2:
+                m["std"] = 0.0 if m["lo"] == m["hi"] else math.sqrt(r["s"] / (m["n"] - 1))
+    return out
+
+
 def exact_rank_values(rows: DataFrame, group: str, value: str, ranks: dict,
                       spans: dict, buckets: int = 4096) -> dict:
     """Values at given 0-based ranks per group, found by refining bucket counts.
 
-    ``value`` is an integer column and ``spans`` holds each group's (min, max).
-    Each pass counts rows per bucket of the candidate range (one partial
+    ``value`` is an integer column that occurs ``n`` times, and ``spans`` holds
+    each group's (min, max).  Each pass counts values per bucket of the candidate range (one partial
     aggregate; only ``buckets`` counts per wanted rank reach the driver) and
     narrows every wanted rank to one bucket, until buckets are single values.
     """
@@ -91,14 +118,14 @@ def exact_rank_values(rows: DataFrame, group: str, value: str, ranks: dict,
         for idx, (g, lo, hi, width) in enumerate(keys):
             part = rows.where((F.col(group) == g) & F.col(value).between(lo, hi)).select(
                 F.lit(idx).alias("range_id"),
-                F.floor((F.col(value) - F.lit(lo)) / F.lit(width)).cast("bigint").alias("bucket"))
+                F.floor((F.col(value) - F.lit(lo)) / F.lit(width)).cast("bigint").alias("bucket"), "n")
             parts.append(part)
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
         counts = {}
-        for row in union.groupBy("range_id", "bucket").count().collect():
-            counts.setdefault(row["range_id"], []).append((row["bucket"], row["count"]))
+        for row in union.groupBy("range_id", "bucket").agg(F.sum("n").alias("n")).collect():
+            counts.setdefault(row["range_id"], []).append((row["bucket"], row["n"]))
         next_todo = {}
         for idx, (g, lo, hi, width) in enumerate(keys):
             hist = sorted(counts.get(idx, []))
@@ -120,40 +147,32 @@ def exact_rank_values(rows: DataFrame, group: str, value: str, ranks: dict,
     return found
 
 
-def amount_summary(ledger: DataFrame, lookups: Lookups) -> DataFrame:
-    """Per direction: count, mean, sample deviation, extremes and interpolated quartiles."""
-    spark: SparkSession = ledger.sparkSession
-    rows = directed_amounts(ledger, lookups).select("direction", "amount", "cents")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = rows.groupBy("direction").agg(
-        F.count(F.lit(1)).alias("count"), F.avg(F.col("amount").cast("double")).alias("mean"),
-        F.stddev_samp(F.col("amount").cast("double")).alias("std"),
-        F.min("cents").alias("lo"), F.max("cents").alias("hi")).collect()
-    info = {r["direction"]: r for r in stats}
+def amount_summary(counts: DataFrame) -> DataFrame:
+    """Per direction of :func:`amount_counts`: count, mean, sample deviation, extremes and interpolated quartiles."""
+    spark: SparkSession = counts.sparkSession
+    info = _moments(counts)
     qs = [0.25, 0.5, 0.75]
     ranks, spans = {}, {}
     for d, r in info.items():
-        n = r["count"]
+        n = r["n"]
         ranks[d] = sorted({int(math.floor(q * (n - 1))) for q in qs} |
                           {int(math.ceil(q * (n - 1))) for q in qs})
         spans[d] = (r["lo"], r["hi"])
-    values = exact_rank_values(rows, "direction", "cents", ranks, spans) if info else {}
-    rows.unpersist()
+    values = exact_rank_values(counts, "direction", "cents", ranks, spans) if info else {}
     out = []
     for d in DIRECTIONS:
         r = info.get(d)
         if r is None:
             out.append((d, 0, None, None, None, None, None, None, None))
             continue
-        n = r["count"]
+        n = r["n"]
         quart = []
         for q in qs:
             pos = q * (n - 1)
             lo_r, hi_r = int(math.floor(pos)), int(math.ceil(pos))
             v_lo, v_hi = values[(d, lo_r)] / 100.0, values[(d, hi_r)] / 100.0
             quart.append(v_lo + (pos - lo_r) * (v_hi - v_lo))
-        std = r["std"] if n >= 2 else None
-        out.append((d, n, r["mean"], std, r["lo"] / 100.0, *quart, r["hi"] / 100.0))
+        out.append((d, n, r["mean"], r["std"], r["lo"] / 100.0, *quart, r["hi"] / 100.0))
     schema = ("direction string, count bigint, mean double, std double, min double, p25 double, "
               "p50 double, p75 double, max double")
     return spark.createDataFrame(out, schema)
@@ -172,33 +191,32 @@ def category_counts(ledger: DataFrame, lookups: Lookups) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
-def amount_histogram(ledger: DataFrame, lookups: Lookups, bins: int = 20,
-                     max_amount=None) -> DataFrame:
-    """Equal-width amount bins per direction, empty bins included.
+def amount_histogram(counts: DataFrame, bins: int = 20, max_amount=None) -> DataFrame:
+    """Equal-width amount bins per direction of :func:`amount_counts`, empty bins included.
 
     Bin ``b`` holds amounts in ``[lo + b*w, lo + (b+1)*w)`` with the maximum
     in the last bin; membership is decided on integer cents
     (``(c - lo) * bins div (hi - lo)``), so no rounding moves a boundary value.
     """
-    spark: SparkSession = ledger.sparkSession
-    rows = directed_amounts(ledger, lookups, max_amount)
+    spark: SparkSession = counts.sparkSession
+    rows = counts if max_amount is None else counts.where(F.col("cents") <= F.lit(max_amount) * 100)
     spans = {r["direction"]: (r["lo"], r["hi"]) for r in
              rows.groupBy("direction").agg(F.min("cents").alias("lo"), F.max("cents").alias("hi")).collect()}
     if not spans:
         return spark.createDataFrame([], "direction string, bin int, lower double, upper double, rows bigint")
     lo = F.coalesce(*[F.when(F.col("direction") == d, F.lit(s[0])) for d, s in spans.items()])
     width = F.coalesce(*[F.when(F.col("direction") == d, F.lit(s[1] - s[0])) for d, s in spans.items()])
-    binned = rows.select("direction", "cents", lo.alias("lo"), width.alias("width"))
-    binned = binned.select("direction", F.when(F.col("width") == 0, F.lit(0)).otherwise(
+    binned = rows.select("direction", "cents", "n", lo.alias("lo"), width.alias("width"))
+    binned = binned.select("direction", "n", F.when(F.col("width") == 0, F.lit(0)).otherwise(
         F.least(F.expr(f"((cents - lo) * {bins}) div width"), F.lit(bins - 1))).cast("int").alias("bin"))
-    counts = binned.groupBy("direction", "bin").agg(F.count(F.lit(1)).alias("rows"))
+    filled = binned.groupBy("direction", "bin").agg(F.sum("n").alias("rows"))
     grid = []
     for d, (lo_c, hi_c) in spans.items():
         w = (hi_c - lo_c) / 100.0 / bins
         for k in range(bins):
             grid.append((d, k, lo_c / 100.0 + k * w, lo_c / 100.0 + (k + 1) * w))
     frame = spark.createDataFrame(grid, "direction string, bin int, lower double, upper double")
-    out = frame.join(counts, ["direction", "bin"], "left")
+    out = frame.join(filled, ["direction", "bin"], "left")
     return out.select("direction", "bin", "lower", "upper",
                       F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
@@ -207,44 +225,37 @@ def amount_histogram(ledger: DataFrame, lookups: Lookups, bins: int = 20,
 DENSITY_CHUNK = 50
 
 
-def amount_density(ledger: DataFrame, lookups: Lookups, points: int = 200) -> DataFrame:
-    """Gaussian kernel density of amounts per direction on an evenly spaced grid.
+def amount_density(counts: DataFrame, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of :func:`amount_counts` per direction on an evenly spaced grid.
 
     Bandwidth ``s * n**(-1/5)`` (Scott's rule with the sample deviation).
-    Amounts are first reduced to distinct values with counts; then each
-    grid point's weighted kernel is summed as its own column, in chunks of
+    Each grid point's weighted kernel is summed as its own column, in chunks of
     DENSITY_CHUNK points so every aggregate stays within whole-stage codegen,
     and each map task emits one partial row per direction and chunk.
     """
-    rows = directed_amounts(ledger, lookups)
-    x = F.col("amount").cast("double")
-    stats = rows.groupBy("direction").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp(x).alias("s"),
-        F.min(x).alias("lo"), F.max(x).alias("hi")).collect()
-    keep = {r["direction"]: r for r in stats if r["n"] >= 2 and r["s"] and r["s"] > 0}
-    spark: SparkSession = ledger.sparkSession
+    keep = {d: m for d, m in _moments(counts).items() if m["std"]}
+    spark: SparkSession = counts.sparkSession
     if not keep:
         return spark.createDataFrame([], "direction string, point int, amount double, density double")
 
     def grid(r):
-        step = (r["hi"] - r["lo"]) / (points - 1)
-        return [r["hi"] if i == points - 1 else r["lo"] + i * step for i in range(points)]
+        lo, hi = r["lo"] / 100, r["hi"] / 100
+        return [hi if i == points - 1 else lo + i * (hi - lo) / (points - 1) for i in range(points)]
 
     grids = {d: grid(r) for d, r in keep.items()}
-    bandwidth = {d: r["s"] * r["n"] ** -0.2 for d, r in keep.items()}
+    bandwidth = {d: r["std"] * r["n"] ** -0.2 for d, r in keep.items()}
 
     def per_dir(values: dict):
         return F.coalesce(*[F.when(F.col("direction") == d, F.lit(float(v))) for d, v in values.items()])
 
-    distinct = (rows.where(F.col("direction").isin(*keep))
-                .groupBy("direction", "amount").agg(F.count(F.lit(1)).alias("w")))
-    xs = F.col("amount").cast("double")
+    kept = counts.where(F.col("direction").isin(*keep))
+    xs = F.col("cents") / 100
     two_h2 = per_dir({d: 2 * h * h for d, h in bandwidth.items()})
     out = None
     for lo in range(0, points, DENSITY_CHUNK):
         chunk = range(lo, min(points, lo + DENSITY_CHUNK))
-        sums = distinct.groupBy("direction").agg(*[
-            F.sum(F.col("w") * F.exp(-F.pow(per_dir({d: g[i] for d, g in grids.items()}) - xs, 2) / two_h2))
+        sums = kept.groupBy("direction").agg(*[
+            F.sum(F.col("n") * F.exp(-F.pow(per_dir({d: g[i] for d, g in grids.items()}) - xs, 2) / two_h2))
             .alias(f"k{i}") for i in chunk])
         cells = F.array(*[F.struct(F.lit(i).alias("point"), F.col(f"k{i}").alias("k")) for i in chunk])
         part = sums.select("direction", F.inline(cells))

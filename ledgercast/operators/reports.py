@@ -17,10 +17,10 @@ from ledgercast.operators import features as feat
 from ledgercast.operators.ledger import (
     distinct_entries, enriched_ledger, roster_entries, typed_entries)
 from ledgercast.operators.lookups import Lookups
+from ledgercast.session import shared_dir
 from ledgercast.window import FeatureWindow, add_months
 
 
-
 def agent_monthly_totals(ledger: DataFrame, lookups: Lookups) -> DataFrame:
     """Per month, channel (agent) and direction: rows, distinct users and amount, known codes only."""
     rows = enriched_ledger(ledger, lookups).where(F.col("direction").isNotNull())
@@ -72,15 +72,16 @@ def monthly_active_users(ledger: DataFrame, lookups: Lookups) -> DataFrame:
 def cohort_net_by_first_month(ledger: DataFrame, lookups: Lookups) -> DataFrame:
     """Users grouped by first active month, with each later month's active members and net flow.
 
-    The first month is a window over each user's few monthly rows.
+    The first month is a window over each user's few monthly rows; a cohort's
+    size is its number of users in that month.
     """
     um = user_months(ledger, lookups)
     um = um.withColumn("cohort", F.min("period").over(Window.partitionBy("user_id")))
-    sizes = um.where(F.col("period") == F.col("cohort")).groupBy("cohort").agg(
-        F.count(F.lit(1)).alias("cohort_size"))
-    per_month = um.groupBy("cohort", "period").agg(
-        F.count(F.lit(1)).alias("users"), money(F.sum("net")).alias("net"))
-    return per_month.join(sizes, "cohort").select("cohort", "period", "cohort_size", "users", "net")
+    shared_dir(ledger.sparkSession)
+    cohorts = um.groupBy("cohort", "period").agg(
+        F.count(F.lit(1)).alias("users"), money(F.sum("net")).alias("net")).checkpoint()
+    sizes = cohorts.where(F.col("period") == F.col("cohort")).select("cohort", F.col("users").alias("cohort_size"))
+    return cohorts.join(sizes, "cohort").select("cohort", "period", "cohort_size", "users", "net")
 
 
 def rolling_net_features(ledger: DataFrame, lookups: Lookups,
@@ -205,7 +206,8 @@ def top_users_by_volume(ledger: DataFrame, k: int = 20) -> DataFrame:
     one scalar aggregate.
     """
     rows = distinct_entries(ledger.where(F.col("user_id").isNotNull()).select("entry_id", "user_id"))
-    per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("entries"))
+    shared_dir(ledger.sparkSession)
+    per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("entries")).checkpoint()
     total = per_user.agg(F.sum("entries")).first()[0] or 0
     top = per_user.orderBy(F.desc("entries"), F.asc("user_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("entries"), F.asc("user_id")))

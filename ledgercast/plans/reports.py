@@ -127,7 +127,7 @@ def constant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amount_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of amounts per direction."""
     t, lk = load(spark, tables_dir)
-    return profiling.amount_summary(t.ledger, lk)
+    return profiling.amount_summary(profiling.amount_counts(t.ledger, lk))
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,31 +139,19 @@ def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty equal-width amount bins per direction."""
     t, lk = load(spark, tables_dir)
-    return profiling.amount_histogram(t.ledger, lk)
+    return profiling.amount_histogram(profiling.amount_counts(t.ledger, lk))
 
 
 def small_amount_histogram(spark: SparkSession, tables_dir: str, max_amount: float = 100) -> DataFrame:
     """Twenty equal-width bins of the amounts up to ``max_amount`` per direction."""
     t, lk = load(spark, tables_dir)
-    return profiling.amount_histogram(t.ledger, lk, max_amount=max_amount)
+    return profiling.amount_histogram(profiling.amount_counts(t.ledger, lk), max_amount=max_amount)
 
 
 def amount_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaussian kernel density of amounts per direction on a 200-point grid."""
     t, lk = load(spark, tables_dir)
-    return profiling.amount_density(t.ledger, lk)
-
-
-PROFILES = {
-    "value_counts": lambda t, lk: profiling.value_counts(t.ledger),
-    "null_counts": lambda t, lk: profiling.null_counts(t.ledger),
-    "constant_columns": lambda t, lk: profiling.constant_columns(t.ledger),
-    "amount_summary": lambda t, lk: profiling.amount_summary(t.ledger, lk),
-    "category_counts": lambda t, lk: profiling.category_counts(t.ledger, lk),
-    "amount_histogram": lambda t, lk: profiling.amount_histogram(t.ledger, lk),
-    "small_amount_histogram": lambda t, lk: profiling.amount_histogram(t.ledger, lk, max_amount=100),
-    "amount_density": lambda t, lk: profiling.amount_density(t.ledger, lk),
-}
+    return profiling.amount_density(profiling.amount_counts(t.ledger, lk))
 
 
 def ledger_profile_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -173,9 +161,20 @@ def ledger_profile_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     folder = out_dir or run_dir(spark, "ledger_profile")
     t, lk = load(spark, tables_dir)
+    amounts = profiling.amount_counts(t.ledger, lk)
+    profiles = {
+        "value_counts": profiling.value_counts(t.ledger),
+        "null_counts": profiling.null_counts(t.ledger),
+        "constant_columns": profiling.constant_columns(t.ledger),
+        "amount_summary": profiling.amount_summary(amounts),
+        "category_counts": profiling.category_counts(t.ledger, lk),
+        "amount_histogram": profiling.amount_histogram(amounts),
+        "small_amount_histogram": profiling.amount_histogram(amounts, max_amount=100),
+        "amount_density": profiling.amount_density(amounts),
+    }
     index = []
-    for name, build in PROFILES.items():
+    for name, profile in profiles.items():
         path = f"{folder}/{name}"
-        build(t, lk).write.mode("overwrite").parquet(path)
+        profile.write.mode("overwrite").parquet(path)
         index.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(index, "profile string, rows bigint, path string")

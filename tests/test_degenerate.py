@@ -34,19 +34,19 @@ def test_empty_ledger(spark, lookups):
     assert features.income_features(empty, lookups).count() == 0
     stats = ledger.scaler_stats(empty).first()
     assert (stats.n, stats.mean, stats.std) == (0, None, None)
-    assert profiling.amount_histogram(empty, lookups).count() == 0
-    assert profiling.amount_density(empty, lookups).count() == 0
-    summary = {r.direction: r for r in profiling.amount_summary(empty, lookups).collect()}
+    assert profiling.amount_histogram(profiling.amount_counts(empty, lookups)).count() == 0
+    assert profiling.amount_density(profiling.amount_counts(empty, lookups)).count() == 0
+    summary = {r.direction: r for r in profiling.amount_summary(profiling.amount_counts(empty, lookups)).collect()}
     assert summary["In"]["count"] == 0 and summary["In"]["mean"] is None
 
 
 def test_constant_amounts(spark, lookups):
     df = made_up_ledger(spark, [(1, "a", "2016-02-01", "SAL", "5.00"), (2, "b", "2016-03-01", "SAL", "5.00")])
-    hist = {r.bin: r.rows for r in profiling.amount_histogram(df, lookups).collect()}
+    hist = {r.bin: r.rows for r in profiling.amount_histogram(profiling.amount_counts(df, lookups)).collect()}
     assert len(hist) == 20 and hist[0] == 2 and sum(hist.values()) == 2
-    assert profiling.amount_density(df, lookups).count() == 0
+    assert profiling.amount_density(profiling.amount_counts(df, lookups)).count() == 0
     assert {r.amount_z for r in ledger.scaled_amounts(df, ledger.scaler_stats(df)).collect()} == {0.0}
-    s = {r.direction: r for r in profiling.amount_summary(df, lookups).collect()}["In"]
+    s = {r.direction: r for r in profiling.amount_summary(profiling.amount_counts(df, lookups)).collect()}["In"]
     assert (s["count"], s["std"], s["p25"], s["p50"], s["p75"]) == (2, 0.0, 5.0, 5.0, 5.0)
 
 

@@ -32,6 +32,6 @@ def test_target_month_edits_change_only_the_target(spark, data_root):
 
 def test_histogram_bins_add_up(spark, data_root):
     t, lk = load(spark, f"{data_root}/odd")
-    hist = profiling.amount_histogram(t.ledger, lk).groupBy("direction").agg(F.sum("rows").alias("n"))
+    hist = profiling.amount_histogram(profiling.amount_counts(t.ledger, lk)).groupBy("direction").agg(F.sum("rows").alias("n"))
     counts = profiling.directed_amounts(t.ledger, lk).groupBy("direction").count()
     assert sorted(tuple(r) for r in hist.collect()) == sorted(tuple(r) for r in counts.collect())
