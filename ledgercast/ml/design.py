@@ -66,3 +66,20 @@ class Design:
         rows = sorted(rows, key=lambda r: r[0])
         return cls(tuple(r[1] for r in rows if r[2] == "numeric"),
                    tuple(r[1] for r in rows if r[2] == "count"))
+
+
+# The most training rows that one task holds.
+MOST_ROWS = 100_000
+
+
+def spread(df: DataFrame, rows_each: int, least: int = 1) -> DataFrame:
+    """Training rows in partitions set by the rows alone, whatever the cluster.
+
+    Users go to partitions by hash and stand there in id order, so that a seeded
+    fit draws the same rows on any number of task slots.  A partition takes
+    ``rows_each`` rows, and more, up to ``MOST_ROWS``, where there would be over
+    a hundred partitions.
+    """
+    n = df.count()
+    each = min(MOST_ROWS, max(rows_each, n // 100))
+    return df.repartition(max(least, n // each), "user_id").sortWithinPartitions("user_id")

@@ -83,8 +83,7 @@ def user_aggregate(rows: DataFrame, periods: list, vocabulary: list[str],
     """One wide row per user: monthly In/Out sums and category counts.
 
     ``in_<yyyymm>``/``out_<yyyymm>`` are exact sums (null when the user has
-    no such rows) and ``n_in_<yyyymm>``/``n_out_<yyyymm>`` count non-null
-    amounts.  ``<group>__<i>`` counts rows at vocabulary key ``i``.  With
+    no such rows).  ``<group>__<i>`` counts rows at vocabulary key ``i``.  With
     ``with_summary`` the row also carries the roster columns (``entries``,
     ``first_date``) and the user's amount moments (``amount_n``,
     ``amount_mean``, ``amount_m2``), from which global statistics combine
@@ -101,8 +100,6 @@ def user_aggregate(rows: DataFrame, periods: list, vocabulary: list[str],
         for d, tag in ((INCOME, "in"), (EXPENSE, "out")):
             hit = in_month & (F.col("direction") == d)
             aggs.append(F.sum(F.when(hit, F.col("amount"))).alias(f"{tag}_{_tag(p)}"))
-            aggs.append(F.count(F.when(hit, F.col("amount"))).alias(f"n_{tag}_{_tag(p)}"))
-            aggs.append(F.count_if(hit).alias(f"rows_{tag}_{_tag(p)}"))
     inline = len(vocabulary) <= MAX_INLINE_KEYS
     for g in groups:
         base = _group_condition(g)
@@ -281,14 +278,14 @@ def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
     aggregate is checkpointed so the global step does not rescan the ledger.
     """
     vocab = lookups.vocabulary()
-    _check_parity_vocabulary(vocab)
+    inline = vocab if len(vocab) <= MAX_INLINE_KEYS else []
     rows = labelled_entries(ledger, lookups, with_null_users=True)
     rows = rows.withColumn("month_no", F.month("period")).drop("transaction_date")
     x = F.col("amount").cast("double")
     aggs = [F.count(F.lit(1)).alias("all__rows"), F.count("amount").alias("amount_n"),
             F.avg(x).alias("amount_mean"), (F.var_pop(x) * F.count("amount")).alias("amount_m2"),
             F.min("amount").alias("amount_min"), F.max("amount").alias("amount_max")]
-    aggs += [F.count_if(key_match(k)).alias(f"all__{i}") for i, k in enumerate(vocab)]
+    aggs += [F.count_if(key_match(k)).alias(f"all__{i}") for i, k in enumerate(inline)]
     months = [p.month for p in window.periods + [window.target]]
     for mo in months:
         for d, tag in ((INCOME, "in"), (EXPENSE, "out")):
@@ -299,17 +296,23 @@ def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
     if direction is not None:
         base = base & (F.col("direction") == direction)
     aggs.append(F.count_if(base).alias("dir__rows"))
-    aggs += [F.count_if(base & key_match(k)).alias(f"dir__{i}") for i, k in enumerate(vocab)]
+    aggs += [F.count_if(base & key_match(k)).alias(f"dir__{i}") for i, k in enumerate(inline)]
     shared_dir(ledger.sparkSession)
-    agg = rows.groupBy("user_id").agg(*aggs).checkpoint(eager=True)
+    agg = rows.groupBy("user_id").agg(*aggs)
+    if not inline:
+        agg = agg.join(_keyed_counts(rows.where(base), CountGroup("dir", None, None)), "user_id", "left")
+    agg = agg.checkpoint(eager=True)
     totals = agg.agg(
         F.sum("all__rows").alias("rows"), F.min("amount_min").alias("low"), F.max("amount_max").alias("high"),
-        *[F.sum(f"all__{i}").alias(f"k{i}") for i in range(len(vocab))]).first()
+        *[F.sum(f"all__{i}").alias(f"k{i}") for i in range(len(inline))]).first()
     rows_total = totals["rows"] or 0
+    if inline:
+        with_key = {k: totals[f"k{i}"] for i, k in enumerate(vocab)}
+    else:
+        with_key = {r["k"]: r["count"] for r in rows.select(F.explode(row_keys()).alias("k")).groupBy("k").count().collect()}
     moments = amount_moments(agg)
     constant = totals["low"] == totals["high"]
-    shares = {k: totals[f"k{i}"] / rows_total for i, k in enumerate(vocab)
-              if rows_total and totals[f"k{i}"]}
+    shares = {k: with_key[k] / rows_total for k in vocab if rows_total and with_key.get(k)}
     stats = {"mu": moments["mean"], "sigma": 0.0 if constant and moments["n"] else moments["std"],
              "shares": shares, "vocabulary": vocab}
     return agg.where(F.col("user_id").isNotNull()), stats
@@ -318,6 +321,7 @@ def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
 def _ref_counts(prefix: str, stats: dict) -> Column:
     """``(c - r*p)/sqrt(p(1-p))`` for every key seen in the base (0 when p is 1)."""
     keys, values = [], []
+    inline = len(stats["vocabulary"]) <= MAX_INLINE_KEYS
     for i, k in enumerate(stats["vocabulary"]):
         p = stats["shares"].get(k)
         if p is None:
@@ -326,7 +330,7 @@ def _ref_counts(prefix: str, stats: dict) -> Column:
         if p >= 1.0:
             values.append(F.lit(0.0))
         else:
-            c = F.col(f"{prefix}__{i}").cast("double")
+            c = F.col(f"{prefix}__{i}") if inline else F.coalesce(F.col(f"{prefix}__map")[k], F.lit(0))
             r = F.col(f"{prefix}__rows").cast("double")
             values.append((c - r * F.lit(p)) / F.lit(math.sqrt(p * (1.0 - p))))
     if not keys:
@@ -334,11 +338,6 @@ def _ref_counts(prefix: str, stats: dict) -> Column:
     return F.map_from_arrays(F.array(*keys), F.array(*values))
 
 
-def _check_parity_vocabulary(vocab: list[str]) -> None:
-    if len(vocab) > MAX_INLINE_KEYS:
-        raise ValueError(f"parity tables count categories inline; {len(vocab)} keys exceed {MAX_INLINE_KEYS}")
-
-
 def direction_features_reference(ledger: DataFrame, lookups: Lookups, direction: str,
                                  window: FeatureWindow = FeatureWindow()) -> DataFrame:
     """Income or expense features with the original analysis' scaling, sign and leakage."""

@@ -114,3 +114,14 @@ def test_large_vocabulary_path_gives_the_same_counts(spark, data_root, monkeypat
     monkeypatch.setattr(features, "MAX_INLINE_KEYS", 0)
     keyed = {r.user_id: r.counts for r in features.income_features(t.ledger, lk).collect()}
     assert keyed == inline
+
+
+def test_large_vocabulary_gives_the_same_parity_counts(spark, data_root, monkeypatch):
+    from ledgercast.plans.common import load
+
+    t, lk = load(spark, f"{data_root}/sf0.001")
+    inline = {r.user_id: r.counts for r in features.net_features_reference(t.ledger, lk).collect()}
+    monkeypatch.setattr(features, "MAX_INLINE_KEYS", 0)
+    keyed = {r.user_id: r.counts for r in features.net_features_reference(t.ledger, lk).collect()}
+    assert keyed.keys() == inline.keys()
+    assert all(keyed[u] == pytest.approx(inline[u]) for u in inline)

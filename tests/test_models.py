@@ -134,6 +134,17 @@ def test_trees_beat_the_mean_on_planted_signal(spark):
     assert _rmse(forest, actual) < _rmse([base] * len(actual), actual)
 
 
+def test_forest_does_not_depend_on_how_rows_are_partitioned(spark):
+    df, design = planted(spark)
+    vec = design.vectors(df)
+
+    def predictions(parts):
+        model = trees.forest(vec.repartition(parts), trees=5)
+        return [r.prediction for r in model.transform(vec).orderBy("user_id").collect()]
+
+    assert predictions(2) == predictions(11)
+
+
 def test_best_round_prefers_earlier_ties():
     assert trees.best_round([3.0, 2.0, 2.0, 5.0]) == 2
 
