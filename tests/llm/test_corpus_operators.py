@@ -172,13 +172,14 @@ def test_licence_texts_across_lines_and_inside_them(spark):
     def read(name):
         return (licenses.TEXTS / f"{name}.txt").read_text()
 
+    padded = "/* Released under the MIT License.".ljust(76) + "*/"
     header = "".join(f"# {line}\n" for line in read("GPL-3.0.header").splitlines())
     texts = {0: "Copyright 2020 Someone\n\n" + read("MIT"), 1: "import os\n" + header + "x = 1", 2: "a b\nc\n" + read("BSD-2-Clause"),
              3: read("GPL-2.0"), 4: "Some words before. Licensed under the Apache\n * License, Version 2.0. And some words after it.",
-             6: " ".join(read("MIT").split()), 7: read("MIT") + read("MIT"), 8: words(8, 500)}
+             5: "x\n" + padded, 6: " ".join(read("MIT").split()), 7: read("MIT") + read("MIT"), 8: words(8, 500)}
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {(r.doc_id, r.license, r.line) for r in licenses.license_notices(df, licenses.default_templates(spark)).collect()}
-    assert {(0, "MIT", 2), (1, "GPL-3.0", 1), (2, "BSD-2-Clause", 2), (4, "Apache-2.0", 0), (6, "MIT", 0),
+    assert {(0, "MIT", 2), (1, "GPL-3.0", 1), (2, "BSD-2-Clause", 2), (4, "Apache-2.0", 0), (5, "MIT", 1), (6, "MIT", 0),
             (7, "MIT", 0), (7, "MIT", read("MIT").count("\n"))} == {f for f in found if f[0] != 3}
     assert min((f for f in found if f[0] == 3), key=lambda f: f[2])[1:] == ("GPL-2.0", 0)
 
