@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgercast.plans.common import write_table
 
-#: Selected places of each mask.  Whichever word of a passage is changed, one of
-#: the masks has a place nearby that ignores it.
-MASKS = ((0, 1, 3, 6, 7, 8), (0, 2, 3, 4, 7, 8))
+#: Selected places of each mask.  Whichever two words of 13 are changed, one of the
+#: masks has a place among the 13 that ignores both.
+MASKS = ((0, 1, 3, 6, 7, 8), (0, 2, 3, 4, 7, 8), (0, 1, 2, 3, 5, 7))
 BROADCAST_SEEDS = 1_000_000
 
 

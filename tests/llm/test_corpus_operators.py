@@ -159,6 +159,15 @@ def test_leaks_despite_changed_words(spark, docs, texts, empty):
     assert decontamination.leaks(empty, benchmark).count() == 0
 
 
+def test_leaks_despite_any_two_changed_words(spark):
+    passage = words(21, 13).split()
+    rows = [(13 * a + b, " ".join("other" if i in (a, b) else w for i, w in enumerate(passage)))
+            for a, b in itertools.combinations(range(13), 2)]
+    df = spark.createDataFrame([(k, f"{words(k, 9)} {t} {words(k + 500, 9)}") for k, t in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.leaks(df, benchmark).collect()} == {k for k, _ in rows}
+
+
 def test_licence_lines(spark, empty):
     lines = ["Some prose here.\nReleased under the MIT license!", "licensed under CC BY-NC 4.0", "Released yesterday.", None, ""]
     df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
