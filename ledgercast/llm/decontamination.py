@@ -10,6 +10,9 @@ Everything runs as built-in SQL functions.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgercast.plans.common import write_table
@@ -17,6 +20,7 @@ from ledgercast.plans.common import write_table
 #: Selected places of each mask.  Whichever two words of 13 are changed, one of the
 #: masks has a place among the 13 that ignores both.
 MASKS = ((0, 1, 3, 6, 7, 8), (0, 2, 3, 4, 7, 8), (0, 1, 2, 3, 5, 7))
+MASKED_WORDS, MASKED_CHANGES = 13, 2
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -25,19 +29,28 @@ def _words(text: str) -> str:
     return rf"transform(array_remove(split(lower({text}), '[^\\p{{L}}\\p{{N}}]+'), ''), w -> xxhash64(w))"
 
 
-def _seeds(text: str) -> Column:
-    """Hashes of all places under all masks, one struct per place."""
-    span = max(max(m) for m in MASKS)
-    fields = ", ".join(f"xxhash64({n}, " + ", ".join(f"h[i + {o}]" for o in mask) + f") as m{n}"
-                       for n, mask in enumerate(MASKS))
-    return F.expr(f"transform(array({_words(text)}), h -> if(size(h) <= {span}, null, "
-                  f"transform(sequence(0, size(h) - {span + 1}), i -> struct({fields}))))[0]")
+def masks_for(width: int, changes: int) -> list[tuple[int, ...]]:
+    """Masks of which one ignores all changed words, whichever ``changes`` of ``width`` words these are.
+
+    The places are dealt to two groups more than there can be changes; each mask
+    leaves out as many groups as there can be changes.
+    """
+    if width >= MASKED_WORDS and changes <= MASKED_CHANGES:
+        return list(MASKS)
+    groups = min(changes + 2, width)
+    kept = [[i for i in range(width) if i * groups // width not in out] for out in combinations(range(groups), changes)]
+    return sorted({tuple(i - k[0] for i in k) for k in kept if k})
 
 
-def _hits(rows: DataFrame) -> DataFrame:
-    """``(row, place, seed)`` from rows with ``row`` and ``text``."""
-    places = rows.select("row", F.posexplode(_seeds("text")).alias("place", "seeds"))
-    return places.select("row", "place", F.explode(F.array(*[f"seeds.m{n}" for n in range(len(MASKS))])).alias("seed"))
+def _hits(rows: DataFrame, masks: list[tuple[int, ...]]) -> DataFrame:
+    """``(row, place, seed)`` from rows with ``row`` and ``text``: hashes of all places under all masks."""
+    fields = ", ".join(f"if(i + {mask[-1]} < size(h), xxhash64('{'.'.join(map(str, mask))}', "
+                       + ", ".join(f"get(h, i + {o})" for o in mask) + f"), null) as m{n}" for n, mask in enumerate(masks))
+    seeds = F.expr(f"transform(array({_words('text')}), h -> if(size(h) = 0, null, "
+                   f"transform(sequence(0, size(h) - 1), i -> struct({fields}))))[0]")
+    places = rows.select("row", F.posexplode(seeds).alias("place", "seeds"))
+    return (places.select("row", "place", F.explode(F.array(*[f"seeds.m{n}" for n in range(len(masks))])).alias("seed"))
+            .where("seed is not null"))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, passage_words: int = 13, similarity: float = 0.8,
@@ -54,12 +67,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, passage_words: int = 13, simila
     spark = docs.sparkSession
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).where("text is not null").distinct()
     rows = docs.select(_row(key, text).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    seeds = write_table(spark, _hits(items.withColumnRenamed("item", "row"))
-                        .select(F.col("row").alias("item"), F.col("place").alias("item_place"), "seed").distinct(),
-                        "benchmark-seeds")
+    sized = items.withColumn("width", F.least(F.lit(passage_words), F.size(F.expr(_words("text"))))).where("width > 0")
+    # Items shorter than a passage have masks of their own length; most benchmarks have none.
+    masks = {r.width: masks_for(r.width, int(r.width * (1 - similarity) + 1e-9))
+             for r in sized.select("width").distinct().collect()}
+    if not masks:
+        masks = {passage_words: list(MASKS)}
+    seeds = write_table(spark, reduce(DataFrame.unionByName, [
+        _hits(sized.where(F.col("width") == width).select(F.col("item").alias("row"), "text"), own)
+        for width, own in masks.items()])
+        .select(F.col("row").alias("item"), F.col("place").alias("item_place"), "seed").distinct(), "benchmark-seeds")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    found = write_table(spark, _hits(rows).join(seeds, "seed")
+    found = write_table(spark, _hits(rows, sorted({m for own in masks.values() for m in own})).join(seeds, "seed")
                         .select("row", "item", (F.col("place") - F.col("item_place")).alias("start")).distinct(),
                         "benchmark-hits")
     equal = ("transform(sequence(0, size(b) - 1), k -> if(get(a, start + k) = b[k], 1, 0))")

@@ -168,6 +168,16 @@ def test_leaks_despite_any_two_changed_words(spark):
     assert {r.doc_id for r in decontamination.leaks(df, benchmark).collect()} == {k for k, _ in rows}
 
 
+def test_leaks_of_short_items(spark):
+    items = {n: words(n + 30, n).split() for n in range(1, 13)}
+    rows = [(n, out) for n in items for out in itertools.combinations(range(n), n // 5)]
+    df = spark.createDataFrame([(k, " ".join(["before", *("other" if i in out else w for i, w in enumerate(items[n])), "after"]))
+                                for k, (n, out) in enumerate(rows)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaks(df, benchmark).collect()}
+    assert {(k, n) for k, (n, _) in enumerate(rows)} <= found
+
+
 def test_licence_lines(spark, empty):
     lines = ["Some prose here.\nReleased under the MIT license!", "licensed under CC BY-NC 4.0", "Released yesterday.", None, ""]
     df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
