@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgercast.llm.components import connected_components
 from ledgercast.llm.sorted_groups import group_starts, whole_groups
@@ -152,29 +152,41 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     without words (null and empty ones too) have fingerprint 0 and are linked
     like others.  Null keys are kept; a group of only such rows has a null id.
     """
+    rows = _grouped(docs, key, text, shingle_words, max_bits)
+    return rows.select(F.col("key").alias(key), F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``(key, row, simhash, component_id)``, one row per row; ``row`` tells rows apart by key and text."""
     spark = docs.sparkSession
-    rows = write_table(spark, with_fingerprint(docs.select(F.col(key).alias("key"), F.col(text).alias("text")),
-                                               shingle_words=shingle_words).select("key", "simhash"),
-                       "fingerprints")
+    rows = write_table(spark, with_fingerprint(docs.select(F.col(key).alias("key"), _row(key, text).alias("row"),
+                                                           F.col(text).alias("text")), shingle_words=shingle_words)
+                       .select("key", "row", "simhash"), "fingerprints")
     prints = rows.groupBy("simhash").agg(F.min("key").alias("first"))
     nodes = connected_components(near_links(prints, max_bits))
     grouped = write_table(spark, prints.join(nodes.withColumnRenamed("node", "simhash"), "simhash", "left")
                           .withColumn("component", F.coalesce("component", "simhash")), "groups")
     lowest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     return (rows.join(grouped.join(lowest, "component").select("simhash", "component_id"), "simhash", "left")
-            .select(F.col("key").alias(key),
-                    F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
-                    "component_id"))
+            .select("key", "row", "simhash", "component_id"))
+
+
+def _row(key: str, text: str) -> Column:
+    return F.xxhash64(F.col(key).cast("string"), F.col(text))
 
 
 def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
                   shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` left when each near-duplicate group keeps its smallest key.
+    """The rows of ``docs`` left when each near-duplicate group keeps one row of its smallest key.
 
-    Rows repeated under one key count as copies: one of them stays.  Rows with a
-    null key can't be told apart from their group and stay.
+    Rows that share a key but not their group are different documents and are
+    judged each by its own text.  Rows with a null key can't be told apart from
+    their group and stay.
     """
-    groups = near_duplicate_groups(docs, key, text, shingle_words, max_bits)
-    removed = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    kept = docs.join(removed, key, "left_anti")
-    return kept.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(kept.where(F.col(key).isNull()))
+    groups = _grouped(docs, key, text, shingle_words, max_bits).where("key is not null")
+    first = groups.where("key = component_id").groupBy("component_id").agg(F.min("row").alias("first"))
+    removed = (groups.where("key != component_id").select("row")
+               .unionByName(groups.where("key = component_id").join(first, "component_id").where("row != first").select("row")))
+    kept = docs.withColumn("_row", _row(key, text)).join(removed.distinct().withColumnRenamed("row", "_row"), "_row", "left_anti")
+    return (kept.where(F.col(key).isNotNull()).dropDuplicates(["_row"])
+            .unionByName(kept.where(F.col(key).isNull())).select(docs.columns))

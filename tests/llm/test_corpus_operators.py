@@ -78,6 +78,12 @@ def test_simhash_groups(docs, texts, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_different_texts_under_one_key_stay(spark):
+    a, b, c = (words(n, 200) for n in (91, 92, 93))
+    df = spark.createDataFrame([(1, a), (2, a), (2, b), (3, c), (3, c), (3, b)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in simhash.one_per_group(df).collect()) == sorted([(1, a), (2, b), (3, c)])
+
+
 def test_close_fingerprints_meet(spark):
     rng = random.Random(5)
     pairs = [(a := rng.getrandbits(63), a ^ sum(1 << b for b in rng.sample(range(63), k))) for k in (1, 2, 3, 4) for _ in range(40)]
