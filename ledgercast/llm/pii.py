@@ -1,12 +1,12 @@
 """Personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, payment card and telephone numbers are found by
-their form.  Words near such a value can identify its owner as well as the value
-itself.  How much a word reveals is measured over the whole corpus: the pointwise
-mutual information between word and value, as a share of the value's own
-information, is 1 when the word occurs only beside the value and falls to 0 when
-the two are independent.  Words above a threshold are treated as personal data
-wherever they stand beside that value.
+their form.  Words in the same document can identify a value's owner as well as the
+value itself.  How much a word reveals is measured over the whole corpus: the
+pointwise mutual information between word and value, as a share of the value's own
+information, is 1 when the word occurs only in documents with the value and falls to
+0 when the two are independent.  Words above a threshold are treated as personal data
+wherever they stand, in documents without the value too.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from ledgercast.plans.common import write_table
 
@@ -28,7 +28,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
-#: Up to this many words on each side of a value are its context.
+#: Up to this many words on each side of a value are its context, by which copies are told.
 CONTEXT_WORDS = 10
 CONTEXT_CHARACTERS = 400
 BROADCAST_TERMS = 100_000
@@ -70,85 +70,109 @@ def find_values(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _context(text: str, spans: list[tuple[str, int, int]], start: int, end: int) -> list[dict]:
-    """The words beside a value, with their places; other values are left out."""
-    first = max(0, start - CONTEXT_CHARACTERS)
-    before = list(WORD.finditer(text, first, start))[-CONTEXT_WORDS:]
-    after = [m for m, _ in zip(WORD.finditer(text, end, end + CONTEXT_CHARACTERS), range(CONTEXT_WORDS))]
-    return [{"term": m[0].lower(), "start": m.start(), "end": m.end()} for m in before + after
-            if not any(a < m.end() and m.start() < b for _, a, b in spans)]
+def _terms(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """``(term, start, end)`` of the words outside all values: runs of three letters or more, in lower case."""
+    inside = sorted((a, b) for _, a, b in spans)
+    at = 0
+    for m in WORD.finditer(text):
+        while at < len(inside) and inside[at][1] <= m.start():
+            at += 1
+        if at == len(inside) or inside[at][0] >= m.end():
+            yield m[0].lower(), m.start(), m.end()
+
+
+def _context(text: str, start: int, end: int) -> int:
+    """Hash of the words beside a value."""
+    before = WORD.findall(text, max(0, start - CONTEXT_CHARACTERS), start)[-CONTEXT_WORDS:]
+    after = WORD.findall(text, end, end + CONTEXT_CHARACTERS)[:CONTEXT_WORDS]
+    digest = hashlib.blake2b(" ".join(before + after).lower().encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
 
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-BESIDE = pa.struct([("value", pa.string()), ("context", pa.int64()), ("term", pa.string()),
-                    ("start", pa.int64()), ("end", pa.int64())])
+HELD = pa.struct([("value", pa.string()), ("context", pa.int64())])
+PLACE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
 def _with_values(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` with ``values`` (spans found by form) and ``beside`` (the words next to them)."""
+    """``docs`` with ``values`` (spans found by form) and ``held`` (the values with their contexts)."""
 
-    @F.arrow_udf("struct<values: array<struct<kind: string, start: long, end: long>>, beside: array<struct<"
-                 "value: string, context: long, term: string, start: long, end: long>>>")
+    @F.arrow_udf("struct<values: array<struct<kind: string, start: long, end: long>>, "
+                 "held: array<struct<value: string, context: long>>>")
     def find(texts: pa.Array) -> pa.Array:
-        values, beside = [], []
+        values, held = [], []
         for t in texts.to_pylist():
             t = t or ""
             spans = find_values(t)
             values.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-            words = []
-            for kind, a, b in spans:
-                near = _context(t, spans, a, b)
-                digest = hashlib.blake2b(" ".join(w["term"] for w in near).encode(), digest_size=8).digest()
-                words += [{"value": f"{kind}:{t[a:b].lower()}", "context": int.from_bytes(digest, "little", signed=True),
-                           **w} for w in near]
-            beside.append(words)
-        return pa.StructArray.from_arrays([pa.array(values, pa.list_(SPAN)), pa.array(beside, pa.list_(BESIDE))],
-                                          ["values", "beside"])
+            held.append([{"value": f"{k}:{t[a:b].lower()}", "context": _context(t, a, b)} for k, a, b in spans])
+        return pa.StructArray.from_arrays([pa.array(values, pa.list_(SPAN)), pa.array(held, pa.list_(HELD))],
+                                          ["values", "held"])
 
     return docs.withColumn("found", find(F.col(text)))
 
 
-def revealing_terms(docs: DataFrame, beside: DataFrame, threshold: float, support: int, text: str) -> DataFrame:
-    """``(value, term)`` pairs whose disclosure is at least ``threshold``.
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _different_terms(texts: pa.Array) -> pa.Array:
+    return pa.array([sorted({w for w, _, _ in _terms(t or "", find_values(t or ""))}) for t in texts.to_pylist()],
+                    pa.list_(pa.string()))
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in ("start", "end")])))
+def _places(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    """Where each text has the terms listed for it."""
+    return pa.array([[{"start": a, "end": b} for w, a, b in _terms(t, find_values(t)) if w in wanted]
+                     for t, wanted in zip(texts.to_pylist(), map(set, terms.to_pylist()))], pa.list_(PLACE))
 
-    ``beside`` lists the words next to each value.  A pair needs ``support``
-    different contexts, so copies of one text prove nothing.  Disclosure is
-    1 + ln P(value | term) / -ln P(value) over the documents of the corpus.
+
+def revealing_terms(rows: DataFrame, held: DataFrame, threshold: float, support: int) -> DataFrame | None:
+    """``term``: the terms whose disclosure of any value is at least ``threshold``.
+
+    ``held`` lists each row's values.  A term and a value need ``support``
+    different contexts together, so copies of one text prove nothing.  Disclosure
+    is 1 + ln P(value | term) / -ln P(value) over the documents of the corpus.
+    None if no value has enough contexts.
     """
-    pairs = write_table(docs.sparkSession, beside.groupBy("value", "term").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("row").alias("together"))
-        .where(F.col("contexts") >= support), "revealing-pairs")
+    spark = rows.sparkSession
+    with_value = write_table(spark, held.groupBy("value").agg(
+        F.countDistinct("context").alias("contexts"), F.countDistinct("row").alias("with_value"))
+        .where(F.col("contexts") >= support).drop("contexts"), "repeated-values")
+    if not with_value.limit(1).count():
+        return None
+    held = held.join(with_value, "value", "left_semi").distinct()
+    holders = rows.join(held.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
+    pairs = write_table(spark, holders.select("row", F.explode(_different_terms("text")).alias("term")).join(held, "row")
+                        .groupBy("value", "term").agg(F.countDistinct("context").alias("contexts"),
+                                                      F.countDistinct("row").alias("together"))
+                        .where(F.col("contexts") >= support), "revealing-pairs")
     terms = pairs.select("term").distinct()
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"([\p{L}]{3,})"), F.lit(1)))
-    with_term = (docs.select(F.explode(words).alias("term")).join(terms, "term", "left_semi")
+    with_term = (rows.select(F.explode(_different_terms("text")).alias("term")).join(terms, "term", "left_semi")
                  .groupBy("term").agg(F.count("*").alias("with_term")))
-    with_value = beside.groupBy("value").agg(F.countDistinct("row").alias("with_value"))
-    total = docs.count()
     share = F.least(F.lit(1.0), F.col("together") / F.col("with_term"))
-    information = F.greatest(F.log(F.lit(float(total)) / F.col("with_value")), F.lit(1e-9))
-    return (pairs.join(with_term, "term").join(with_value, "value")
-            .where(1 + F.log(share) / information >= threshold).select("value", "term"))
+    information = F.greatest(F.log(F.lit(float(rows.count())) / F.col("with_value")), F.lit(1e-9))
+    return write_table(spark, pairs.join(with_term, "term").join(with_value, "value")
+                       .where(1 + F.log(share) / information >= threshold).select("term").distinct(), "revealing-terms")
 
 
 def _find(docs: DataFrame, key: str, text: str, threshold: float, support: int) -> tuple[DataFrame, DataFrame]:
-    """Spans by form of each row, and the revealing words' spans of rows that have any.
+    """Spans by form of each row, and the places of revealing words in all rows that have any.
 
     Rows are told apart by key and text, so rows repeated whole share their spans.
     """
     spark = docs.sparkSession
-    row = F.xxhash64(F.col(key).cast("string"), F.col(text))
-    found = write_table(spark, _with_values(docs.select(F.col(key).alias("key"), row.alias("row"),
-                                                        F.col(text).alias("text")), "text")
-                        .select("key", "row", "found.values", "found.beside"), "personal-values")
-    beside = found.select("row", F.explode("beside").alias("b")).select("row", "b.*")
-    if beside.limit(1).count():
-        pairs = revealing_terms(docs, beside, threshold, support, text)
-        beside = beside.join(pairs, ["value", "term"])
-    terms = write_table(spark, beside.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms")),
-                        "revealing-words")
-    return found, terms
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(key).cast("string"), F.col(text)).alias("row"),
+                       F.col(text).alias("text"))
+    found = write_table(spark, _with_values(rows, "text").select("key", "row", "found.values", "found.held"), "personal-values")
+    terms = revealing_terms(rows, found.select("row", F.explode("held").alias("h")).select("row", "h.*"), threshold, support)
+    if terms is None or not (n := terms.count()):
+        return found, spark.createDataFrame([], "row long, terms array<struct<start: long, end: long>>")
+    named = (rows.select("row", F.explode(_different_terms("text")).alias("term"))
+             .join(F.broadcast(terms) if n <= BROADCAST_TERMS else terms, "term", "left_semi")
+             .groupBy("row").agg(F.collect_set("term").alias("wanted")))
+    return found, write_table(spark, rows.join(named, "row").dropDuplicates(["row"])
+                              .select("row", _places("text", "wanted").alias("terms")), "revealing-words")
 
 
 def _listed(spans: str) -> F.Column:
@@ -167,7 +191,7 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     found, terms = _find(docs, key, text, threshold, support)
     counts = [F.size(F.expr(f"filter(values, s -> s.kind = '{k}')")).cast("long").alias(f"n_{k}") for k in KINDS]
     words = F.transform(F.coalesce("terms", F.array()), lambda s: F.concat_ws(":", F.lit(REVEALING), s["start"], s["end"]))
-    return (found.drop("beside").join(terms, "row", "left")
+    return (found.drop("held").join(terms, "row", "left")
             .select(F.col("key").alias(key), *counts, F.sha2(_listed("values"), 256).alias("base_sha256"),
                     F.concat_ws(",", F.when(F.size("values") > 0, _listed("values")),
                                 F.when(F.size(words) > 0, F.array_join(words, ","))).alias("spans")))

@@ -272,3 +272,15 @@ def test_personal_data_and_revealing_words(spark, empty):
     masked = by_id(pii.sanitised(df))
     assert "[TERM]" in masked[0].text and "[EMAIL]" in masked[0].text and masked[20].text == dict(rows)[20]
     assert masked[401].text is None and pii.personal_data(empty).count() == 0
+
+
+def test_revealing_words_far_from_their_value_and_without_it(spark):
+    # Made-up people and addresses.
+    def prose(seed, n):
+        return words(seed, n).translate(str.maketrans("0123456789", "bcdfghjklm"))
+
+    rows = [(i, f"Zanzibarius {prose(i, 200)} boss@mail.example.com {prose(i + 50, 12)} zanzibarius") for i in range(12)]
+    rows += [(i, prose(i, 30)) for i in range(100, 500)] + [(900, f"{prose(900, 9)} Zanzibarius")]
+    masked = by_id(pii.sanitised(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert not [k for k, r in masked.items() if "zanzibarius" in r.text.lower()]
+    assert masked[900].text == f"{prose(900, 9)} [TERM]" and masked[100].text == dict(rows)[100]
