@@ -10,7 +10,10 @@ groups, so that many strings are compressed together; the number of groups follo
 
 Equal stretches inside one batch of documents are settled there: only the
 smallest document's copy travels on, so a passage that a third of all documents
-share sends one string per batch.
+share sends one string per batch.  Stretches over such a passage's edges differ by
+each document's own words but still share a minimiser.  Buckets that a sample shows
+to be crowded are therefore not sent: their windows are dealt out one by one, by
+their own hash, and the smallest document of each is found by partial aggregation.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ from ledgercast.llm.sorted_groups import group_starts, whole_groups
 RUN_WORDS = 2
 GROUPS_PER_PARTITION = 2
 PART_BYTES = 4 << 20
+#: A bucket is crowded from about so many stretches, judged by one of SAMPLED documents.
+#: The sample only decides which way a bucket's windows go; both are exact.
+CROWDED_STRETCHES, SAMPLED = 20_000, 64
 PACKED = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
 STRETCHES = pa.schema([("bucket", pa.uint32()), ("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
                        ("packed", pa.large_binary())])
@@ -79,8 +85,54 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]))
 
 
-def _travelling(batches: Iterator[pa.RecordBatch], window: int, groups: int) -> Iterator[pa.RecordBatch]:
-    """Each batch's stretches, as one compressed table per group of buckets.
+def _sampled_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in _parts(batches):
+        found = [np.zeros(0, np.uint32)]
+        for text in batch["text"]:
+            split = (text.as_py() or b"").split()
+            if len(split) >= window:
+                found.append(stretches(b" ".join(split), len(split), window)[0].astype(np.uint32))
+        buckets, counts = np.unique(np.concatenate(found), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int64)), pa.array(counts.astype(np.int64))], ["bucket", "n"])
+
+
+def crowded_buckets(rows: DataFrame, window: int) -> np.ndarray:
+    """Buckets that would get too many stretches for one task, from rows with ``doc`` and ``text``."""
+    found = (rows.where(F.pmod(F.xxhash64("doc"), F.lit(SAMPLED)) == 0)
+             .mapInArrow(lambda b: _sampled_buckets(b, window), "bucket long, n long")
+             .groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") * SAMPLED >= CROWDED_STRETCHES).collect())
+    return np.array(sorted(r.bucket for r in found), np.uint32)
+
+
+def _single_windows(batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``(doc, start, window)`` of all windows in crowded buckets; ``window`` is a digest of its words."""
+    for batch in _parts(batches):
+        docs, starts, digests = array("q"), array("i"), []
+        for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
+            split = (text.as_py() or b"").split()
+            if len(split) < window:
+                continue
+            bucket, first, stop, _, _ = stretches(b" ".join(split), len(split), window)
+            chosen = np.isin(bucket.astype(np.uint32), crowded)
+            for a, b in zip(first[chosen].tolist(), stop[chosen].tolist()):
+                for i in range(a, b - window + 1):
+                    docs.append(doc)
+                    starts.append(i)
+                    digests.append(hashlib.blake2b(b" ".join(split[i:i + window]), digest_size=16).digest())
+        yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(docs, np.int64)), pa.array(np.frombuffer(starts, np.int32)),
+                                          pa.array(digests, pa.binary())], ["doc", "start", "window"])
+
+
+def _crowded_ranges(rows: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
+    """Ranges of repeated words in crowded buckets."""
+    windows = rows.mapInArrow(lambda b: _single_windows(b, window, crowded), "doc long, start int, window binary")
+    first = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return (windows.join(first, "window").where("first < doc")
+            .select("doc", "start", (F.col("start") + window).alias("stop")))
+
+
+def _travelling(batches: Iterator[pa.RecordBatch], window: int, groups: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each batch's stretches outside crowded buckets, as one compressed table per group of buckets.
 
     A stretch that another document of the batch has too, with a smaller key, is
     settled: it travels without its words.
@@ -94,7 +146,11 @@ def _travelling(batches: Iterator[pa.RecordBatch], window: int, groups: int) ->
             if len(split) < window:
                 continue
             joined = b" ".join(split)
-            bucket, first, stop, begin, end = stretches(joined, len(split), window)
+            found = stretches(joined, len(split), window)
+            if len(crowded):
+                sent = ~np.isin(found[0].astype(np.uint32), crowded)
+                found = tuple(column[sent] for column in found)
+            bucket, first, stop, begin, end = found
             for i, j in zip(begin.tolist(), end.tolist()):
                 words = joined[i:j]
                 known = seen.setdefault(words, len(packed))
@@ -179,12 +235,15 @@ def repeated_ranges(docs: DataFrame, window: int = 13, key: str = "doc_id", text
     if window < RUN_WORDS:
         raise ValueError(f"window must be at least {RUN_WORDS} words")
     groups = GROUPS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (docs.where(F.col(key).isNotNull())
-            .select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
-            .mapInArrow(lambda b: _travelling(b, window, groups), "group long, stretches binary")
-            .repartition("group").sortWithinPartitions("group")
-            .mapInArrow(lambda b: _meeting(b, window), "doc long, start int, stop int")
-            .groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("ranges")))
+    rows = (docs.where(F.col(key).isNotNull())
+            .select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text")))
+    crowded = crowded_buckets(rows, window)
+    ranges = (rows.mapInArrow(lambda b: _travelling(b, window, groups, crowded), "group long, stretches binary")
+              .repartition("group").sortWithinPartitions("group")
+              .mapInArrow(lambda b: _meeting(b, window), "doc long, start int, stop int"))
+    if len(crowded):
+        ranges = ranges.unionByName(_crowded_ranges(rows, window, crowded))
+    return ranges.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
 
 
 def without_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -223,6 +224,28 @@ def test_repeated_words_are_removed(docs, texts, empty):
     assert repeated_windows.without_repeats(empty).count() == 0
 
 
+def test_passages_shared_by_many_documents_leave_their_bucket(spark, monkeypatch):
+    monkeypatch.setattr(repeated_windows, "CROWDED_STRETCHES", 300)
+    monkeypatch.setattr(repeated_windows, "SAMPLED", 2)
+    passage = words(60, 20)
+    texts = {k: f"{words(k, 15)} {passage} {words(k + 5000, 15)}" for k in range(1000, 1600)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = df.selectExpr("doc_id as doc", "cast(text as binary) as text")
+    crowded = repeated_windows.crowded_buckets(rows, 13)
+    sent = rows.mapInArrow(lambda b: repeated_windows._travelling(b, 13, 1009, crowded), "group long, stretches binary")
+    largest = max(Counter(g for r in sent.collect() for g in pa.ipc.open_stream(r.stretches).read_all()["bucket"].to_pylist()).values())
+    assert len(crowded) and largest < 400
+    found = by_id(repeated_windows.without_repeats(df))
+    seen = set()
+    for k, text in texts.items():
+        split = text.split()
+        windows = [tuple(split[i:i + 13]) for i in range(len(split) - 12)]
+        gone = {j for i, w in enumerate(windows) if w in seen for j in range(i, i + 13)}
+        seen.update(windows)
+        kept = " ".join(w for i, w in enumerate(split) if i not in gone)
+        assert found[k].kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
+
+
 def test_quality_on_held_out_texts(spark):
     # Made-up junk: words with symbols after them.
     rows = [(i, words(i, 60) if i % 4 else words(i, 60).replace(" ", "%% "), int(i % 4 > 0)) for i in range(800)]
