@@ -1,14 +1,11 @@
 """Document fingerprints by consistent weighted sampling of their words.
 
-A word's weight is how often it occurs.  Each word falls into one of the
-fingerprint's places by its hash; within a place, gamma-distributed numbers drawn
-from the word's hash turn weights into sample values, and the word with the least
-value is the sample, together with the step its weight has reached.  Two texts
-have the same sample in a place with a probability equal to their generalised
-Jaccard similarity (shared weight over combined weight) there, so the share of
-equal places estimates it.  A place without words repeats the sample of the next
-place that has one.  The estimate suits texts of many different words: one word
-that makes up most of a text still decides one place only.
+A word's weight is how often it occurs.  For each of the fingerprint's places,
+gamma-distributed numbers drawn from the hash of word and place turn the weights of
+all words into sample values, and the word with the least value is the sample,
+together with the step its weight has reached.  Two texts have the same sample in a
+place with a probability equal to their generalised Jaccard similarity (shared weight
+over combined weight), so the share of equal places estimates it.
 
 Everything runs as built-in SQL functions, within a row.
 """
@@ -20,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ledgercast.plans.common import write_table
 
 PLACES = 64
-#: A sample packed into a long, so that plain sorting puts the least value of each
-#: place first: place, value (40 bits), and the code that goes into the fingerprint.
-PLACE_SHIFT, VALUE_SHIFT, CODE_DIGITS = 56, 16, 4
+#: A sample packed into a long, so that the least long has the least value: value
+#: (40 bits), and the code that goes into the fingerprint.
+VALUE_SHIFT, CODE_DIGITS = 16, 4
 #: Documents with neighbouring keys that share their key's higher bits stand in one window.
 WINDOW_BITS, GROUP_BITS = 10, 16
 
@@ -43,21 +40,16 @@ def fingerprint(text: str) -> Column:
     ends = "filter(sequence(0, size(h) - 1), i -> i = size(h) - 1 or h[i] != h[i + 1])"
     # ln(sample value) = ln c - r (t - b) - r, where r and c are gamma (2, 1), b is
     # uniform and t = floor(ln weight / r + b).
-    sample = _bound("u", "struct(xxhash64(h[x], 1) as p, xxhash64(h[x], 2) as q)", _bound(
+    sample = _bound("u", "struct(xxhash64(v.word, place, 1) as p, xxhash64(v.word, place, 2) as q)", _bound(
         "g", f"struct(-ln({_uniform('u.p', 0)} * {_uniform('u.p', 20)}) as r, "
              f"-ln({_uniform('u.q', 0)} * {_uniform('u.q', 20)}) as c, {_uniform('u.q', 40)} as b)", _bound(
-                 "t", "floor(ln(x - if(j = 0, -1, e[j - 1])) / g.r + g.b)",
-                 f"shiftleft(pmod(h[x], {PLACES}), {PLACE_SHIFT}) "
-                 f"| shiftleft(cast((greatest(ln(g.c) - g.r * (t - g.b + 1), -200) + 220) * 4294967296D as bigint), {VALUE_SHIFT}) "
-                 "| (xxhash64(h[x], t) & 65535)")))
-    samples = _bound("h", hashes, f"if(size(h) = 0, cast(array() as array<bigint>), "
-                     + _bound("e", ends, f"sort_array(transform(e, (x, j) -> {sample}))") + ")")
-    least = (f"filter(s, (x, j) -> j = 0 or shiftright(x, {PLACE_SHIFT}) != shiftright(s[j - 1], {PLACE_SHIFT}))")
-    code = f"lower(lpad(hex({{}} & 65535), {CODE_DIGITS}, '0'))"
-    filled = (f"concat(array_join(transform(m, (x, j) -> repeat({code.format('x')}, cast(shiftright(x, {PLACE_SHIFT}) "
-              f"- if(j = 0, -1, shiftright(m[j - 1], {PLACE_SHIFT})) as int))), ''), "
-              f"repeat({code.format('m[0]')}, cast({PLACES - 1} - shiftright(m[size(m) - 1], {PLACE_SHIFT}) as int)))")
-    return F.expr(_bound("s", samples, f"if(size(s) = 0, repeat('0', {PLACES * CODE_DIGITS}), {_bound('m', least, filled)})"))
+                 "t", "floor(v.weight / g.r + g.b)",
+                 f"shiftleft(cast((greatest(ln(g.c) - g.r * (t - g.b + 1), -200) + 220) * 4294967296D as bigint), {VALUE_SHIFT}) "
+                 "| (xxhash64(v.word, place, t) & 65535)")))
+    weighted = "transform(e, (x, j) -> struct(h[x] as word, ln(x - if(j = 0, -1, e[j - 1])) as weight))"
+    code = f"lower(lpad(hex(array_min(transform(d, v -> {sample})) & 65535), {CODE_DIGITS}, '0'))"
+    return F.expr(_bound("h", hashes, f"if(size(h) = 0, repeat('0', {PLACES * CODE_DIGITS}), " + _bound("e", ends, _bound(
+        "d", weighted, f"array_join(transform(sequence(0, {PLACES - 1}), place -> {code}), '')")) + ")"))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -149,6 +149,18 @@ def test_fingerprints_estimate_weighted_overlap(docs, texts, empty):
     assert weighted_fingerprints.edited_fingerprints(empty).count() == 0
 
 
+def test_fingerprints_of_texts_with_one_frequent_word(spark):
+    def others(name):
+        return " ".join(f"{name}{i}" for i in range(300))
+
+    # Shared weight over combined weight: 5000 / 5600, and 300 / 5300.
+    df = spark.createDataFrame([("often " * 5000 + others("a"), "often " * 5000 + others("b"), 0.89),
+                                ("often " * 5000 + others("a"), others("a"), 0.06)], "a string, b string, true double")
+    found = (df.withColumn("a", weighted_fingerprints.fingerprint("a")).withColumn("b", weighted_fingerprints.fingerprint("b"))
+             .withColumn("near", weighted_fingerprints.likeness("a", "b")).collect())
+    assert all(abs(r.near - r.true) < 0.15 for r in found)
+
+
 def test_following_keys_across_gaps(spark):
     keys = [-5, 0, 3, 70_000, 70_001, 1 << 40, (1 << 40) + 9]
     found = weighted_fingerprints._following(spark.createDataFrame([(k,) for k in keys], "k long"))
