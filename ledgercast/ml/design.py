@@ -53,6 +53,10 @@ class Design:
                                     outputCol=output, handleInvalid="error")
         return assembler.transform(wide).select(*[c for c in keep if c in wide.columns], output)
 
+    def arrays(self, df: DataFrame, keep=("user_id", "target", "validation")) -> DataFrame:
+        """The columns to keep that ``df`` has, and all features in one array."""
+        return df.select(*[c for c in keep if c in df.columns], F.array(*self.columns()).alias("features"))
+
     @classmethod
     def fit(cls, df: DataFrame) -> "Design":
         return cls(tuple(numeric_columns(df)), tuple(seen_keys(df)))
@@ -82,4 +86,13 @@ def spread(df: DataFrame, rows_each: int, least: int = 1) -> DataFrame:
     """
     n = df.count()
     each = min(MOST_ROWS, max(rows_each, n // 100))
-    return df.repartition(max(least, n // each), "user_id").sortWithinPartitions("user_id")
+    return _by_user(df, max(least, n // each))
+
+
+def user_partitions(df: DataFrame, rows_each: int, most: int) -> DataFrame:
+    """Rows in partitions of about ``rows_each`` rows, but at most ``most`` partitions, in user order."""
+    return _by_user(df, min(most, 1 + df.count() // rows_each))
+
+
+def _by_user(df: DataFrame, partitions: int) -> DataFrame:
+    return df.repartition(partitions, "user_id").sortWithinPartitions("user_id")

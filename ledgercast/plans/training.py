@@ -107,6 +107,10 @@ class Prepared:
     def vectors(self, which: str) -> DataFrame:
         return self.design.vectors(self.rows(which))
 
+    def arrays(self, which: str) -> DataFrame:
+        """The rows with all features in one array."""
+        return self.design.arrays(self.rows(which))
+
 
 def prepare(spark: SparkSession, tables_dir: str, target: str = "income", seed: int = 42,
             design_rows: str = "train") -> Prepared:

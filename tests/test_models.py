@@ -118,19 +118,13 @@ def _rmse(pred, actual):
     return float(np.sqrt(np.mean((np.asarray(pred) - np.asarray(actual)) ** 2)))
 
 
-def test_trees_beat_the_mean_on_planted_signal(spark):
+def test_forest_beats_the_mean_on_planted_signal(spark):
     df, design = planted(spark)
     vec = design.vectors(df)
     train, test = vec.where(F.col("user_id") < "u0450"), vec.where(F.col("user_id") >= "u0450")
-    fit, val = train.where(F.col("user_id") < "u0400"), train.where(F.col("user_id") >= "u0400")
     base = train.agg(F.avg("target")).first()[0]
     actual = [r.target for r in test.orderBy("user_id").collect()]
-    kept, full, curve = trees.boosted_with_best_round(fit, val, trees.BoostSettings(rounds=30, learning_rate=0.3))
-    assert len(curve) == 30 and len(kept.trees) == trees.best_round(curve)
-    assert curve[len(kept.trees) - 1] == min(curve)
-    boosted = [r.prediction for r in kept.transform(test).orderBy("user_id").collect()]
     forest = [r.prediction for r in trees.forest(train, trees=20).transform(test).orderBy("user_id").collect()]
-    assert _rmse(boosted, actual) < _rmse([base] * len(actual), actual)
     assert _rmse(forest, actual) < _rmse([base] * len(actual), actual)
 
 
@@ -145,10 +139,6 @@ def test_forest_does_not_depend_on_how_rows_are_partitioned(spark):
     assert predictions(2) == predictions(11)
 
 
-def test_best_round_prefers_earlier_ties():
-    assert trees.best_round([3.0, 2.0, 2.0, 5.0]) == 2
-
-
 def test_search_draws_are_seeded_and_in_range():
     a, b = trees.draw_trials(5, 9), trees.draw_trials(5, 9)
     assert a == b

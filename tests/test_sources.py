@@ -29,7 +29,7 @@ def test_csv_exports_round_trip(spark, tmp_path):
     assert [(r.user_id, r.transaction_date, r.amount, r.mcc_group) for r in rows] == [
         ("u1", dt.date(2016, 2, 10), decimal.Decimal("100.50"), None),
         ("u1", dt.date(2016, 2, 11), decimal.Decimal("20.00"), 2)]
-    assert rows[0].entry_id is None
+    assert None not in {r.entry_id for r in rows} and len({r.entry_id for r in rows}) == 2
     labels = {r.type: r.explanation for r in t.entry_types.collect()}
     assert labels == {"AF": "Salary, monthly", "NF": 'Card "tap" purchase'}
     assert t.merchant_groups.first().explanation == "Rent, Power"
