@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgercast.llm import (decontamination, licenses, pii, quality, repeated_windows, sentencepieces, simhash,
-                            token_counts, weighted_fingerprints)
+from ledgercast.llm import (alignment, decontamination, licenses, minhash, pii, quality, repeated_windows, sentencepieces,
+                            simhash, token_counts, weighted_fingerprints)
 from ledgercast.llm.files import tokenizer_path
 
 
@@ -58,3 +58,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in documents, line by line."""
     return licenses.license_notices(_table(spark, tables_dir, "documents"), licenses.default_templates(spark))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, byte_level: str | None = None,
+                        pieces: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    return alignment.token_alignment(_table(spark, tables_dir, "documents"), byte_level or tokenizer_path("byte_bpe_50k.json"),
+                                     pieces or tokenizer_path("piece_bpe_32k.model"))
+
+
+def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates by the overlap of four-word shingles."""
+    return minhash.near_duplicates(_table(spark, tables_dir, "documents"))
