@@ -43,8 +43,8 @@ def labelled_entries(ledger: DataFrame, lookups: Lookups, with_null_users: bool
     roster gets a feature row; monthly conditions leave such rows out.
     """
     rows = ledger if with_null_users else ledger.where(F.col("user_id").isNotNull())
-    rows = distinct_entries(rows.select("entry_id", "user_id", "transaction_date",
-                                        "transaction_type", "amount", "mcc_group"))
+    columns = ["entry_id", "user_id", "transaction_date", "transaction_type", "amount", "mcc_group"]
+    rows = distinct_entries(rows.select(*[c for c in columns if c in ledger.columns]))
     types = lookups.types
     rows = rows.join(types, rows["transaction_type"] == types["type"], "left").drop("type")
     rows = rows.join(lookups.groups, "mcc_group", "left")
@@ -273,9 +273,8 @@ def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
     One pass over the ledger (null users included, as their own group) yields
     both the per-user cells and, summed over users, the amount mean and
     population deviation and each category's share of all rows.  A user's
-    category counts, like the cells, use the user's dated rows (of the given
-    direction, or of any direction when it is None).  The
-    aggregate is checkpointed so the global step does not rescan the ledger.
+    category counts use all of the user's rows of the given direction (of any
+    direction when it is None), undated ones too.  The aggregate is checkpointed so the global step does not rescan the ledger.
     """
     vocab = lookups.vocabulary()
     inline = vocab if len(vocab) <= MAX_INLINE_KEYS else []
@@ -292,9 +291,7 @@ def parity_aggregate(ledger: DataFrame, lookups: Lookups, window: FeatureWindow,
             hit = (F.col("month_no") == mo) & (F.col("direction") == d) & F.col("user_id").isNotNull()
             aggs.append(F.sum(F.when(hit, F.col("amount"))).alias(f"{tag}_m{mo}"))
             aggs.append(F.count(F.when(hit, F.col("amount"))).alias(f"n_{tag}_m{mo}"))
-    base = F.col("period").isNotNull()
-    if direction is not None:
-        base = base & (F.col("direction") == direction)
+    base = F.lit(True) if direction is None else F.col("direction") == direction
     aggs.append(F.count_if(base).alias("dir__rows"))
     aggs += [F.count_if(base & key_match(k)).alias(f"dir__{i}") for i, k in enumerate(inline)]
     shared_dir(ledger.sparkSession)

@@ -36,7 +36,11 @@ def distinct_entries(ledger: DataFrame) -> DataFrame:
     code-generated hash aggregate (``first`` over strings would need a sort).
     Hashing on ``entry_id`` alone spreads rows evenly whatever the user skew,
     and the result stays partitioned by ``entry_id`` for later joins on it.
+
+    A ledger without ``entry_id`` lists each transaction once, so nothing is removed.
     """
+    if "entry_id" not in ledger.columns:
+        return ledger
     return ledger.repartition("entry_id").distinct()
 
 

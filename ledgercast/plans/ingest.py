@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgercast.operators import upsert
-from ledgercast.plans.common import write_table
+from ledgercast.operators import ledger as ledger_ops
+from ledgercast.operators import refresh, upsert
+from ledgercast.plans.common import load, write_table
 from ledgercast.session import run_dir
 from ledgercast.sources import uploads as up
 from ledgercast.sources.tables import LedgerTables, read_uploads
@@ -50,3 +51,27 @@ def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old and new values of every ledger entry corrected by a valid upload."""
     valid = up.valid_lines(up.classify_lines(read_uploads(spark, tables_dir)))
     return upsert.correction_audit(LedgerTables.load(spark, tables_dir).ledger, valid)
+
+
+def cashflow_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         state_dir: str | None = None) -> DataFrame:
+    """Merge the valid uploads, update the monthly cash flow, and report every user's month that changed.
+
+    Writes the merged ledger, the refreshed cash flow and the report.  With the folder
+    of an earlier run as ``state_dir``, the job goes on from that run's ledger and cash
+    flow; the ledger is then never added up again.
+    """
+    folder = out_dir or run_dir(spark, "cashflow_refresh")
+    tables, lookups = load(spark, tables_dir)
+    valid, _ = ingest_uploads(spark, tables_dir, f"{folder}/ingest")
+    if state_dir is None:
+        ledger, arrived = tables.ledger, "ingested_at"
+        monthly = write_table(spark, ledger_ops.monthly_cashflow(ledger, lookups), "former_cashflow", folder)
+    else:
+        ledger, arrived = spark.read.parquet(f"{state_dir}/merged"), "arrived_at"
+        monthly = spark.read.parquet(f"{state_dir}/monthly_cashflow")
+    changes = refresh.cashflow_changes(ledger, valid, lookups, arrived)
+    changed = write_table(spark, refresh.changed_months(monthly, changes), "changed_months", folder)
+    write_table(spark, refresh.refreshed_cashflow(monthly, changed), "monthly_cashflow", folder)
+    write_table(spark, upsert.ledger_upsert(ledger, valid, arrived), "merged", folder)
+    return changed

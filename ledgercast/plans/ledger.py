@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.operators import ledger as ops
+from ledgercast.operators import recurring
 from ledgercast.plans.common import load, write_table
 from ledgercast.sources.tables import LedgerTables
 
@@ -71,3 +72,9 @@ def credit_label(spark: SparkSession, tables_dir: str,
     """Label each user creditworthy when the target month's net flow is positive."""
     t, lk = load(spark, tables_dir)
     return ops.credit_label(t.ledger, lk, target)
+
+
+def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that recur on a fixed day of the month, such as salaries, and the months that lack one."""
+    t, lk = load(spark, tables_dir)
+    return recurring.recurring_payments(t.ledger, lk)
