@@ -113,11 +113,15 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, tables_dir: str, target: str = "income", seed: int = 42,
-            design_rows: str = "train") -> Prepared:
-    """Load, check lookups, summarize the ledger once, split users and fix the design."""
+            design_rows: str = "train", window: FeatureWindow = TRAINING_WINDOW) -> Prepared:
+    """Load, check lookups, summarize the ledger once, split users and fix the design.
+
+    Training rows have the features of ``window`` and the month after it as target;
+    the rows to score have the features of the window one month later.
+    """
     t, lk = load(spark, tables_dir)
-    summary = ledger_summary(t.ledger, lk, target)
-    train, score = windows_of(summary, lk, target)
+    summary = ledger_summary(t.ledger, lk, target, window, window.shifted())
+    train, score = windows_of(summary, lk, target, window, window.shifted())
     roster = roster_of(summary)
     split = user_split(roster, seed)
     train = train.join(split, "user_id").checkpoint(eager=True)
