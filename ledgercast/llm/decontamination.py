@@ -15,6 +15,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgercast.llm.names import free_name
 from ledgercast.plans.common import write_table
 
 #: Selected places of each mask.  Whichever two words of 13 are changed, one of the
@@ -104,5 +105,7 @@ def _row(key: str, text: str) -> Column:
 def decontaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, all their columns unchanged."""
     leaking = write_table(docs.sparkSession, leaks(docs, benchmark, key=key, text=text, **options)
-                          .select(F.col("row").alias("_row")).distinct(), "leaking-rows")
-    return docs.withColumn("_row", _row(key, text)).join(leaking, "_row", "left_anti").select(docs.columns)
+                          .select("row").distinct(), "leaking-rows")
+    name = free_name(docs, "_row")
+    return (docs.withColumn(name, _row(key, text)).join(leaking.withColumnRenamed("row", name), name, "left_anti")
+            .select(docs.columns))

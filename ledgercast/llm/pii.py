@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from ledgercast.llm.names import free_name
 from ledgercast.plans.common import write_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -63,7 +64,7 @@ def find_values(text: str) -> list[tuple[str, int, int]]:
     found = [("email", *span) for span in _emails(text)]
     if re.search("[0-9]", text):
         found += [("ip", *m.span()) for m in IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                  if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
         found += [("card", *m.span()) for m in CARD.finditer(text) if m.end() - m.start() >= 16 and _is_card(m[0])]
         if "+" in text:
             found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
@@ -90,24 +91,26 @@ def _context(text: str, start: int, end: int) -> int:
 
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+TERMS = pa.list_(pa.string())
 HELD = pa.struct([("value", pa.string()), ("context", pa.int64())])
 PLACE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
 def _with_values(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` with ``values`` (spans found by form) and ``held`` (the values with their contexts)."""
+    """``docs`` with ``values`` (spans found by form), ``held`` (the values with their contexts) and, if any, the text's ``words``."""
 
     @F.arrow_udf("struct<values: array<struct<kind: string, start: long, end: long>>, "
-                 "held: array<struct<value: string, context: long>>>")
+                 "held: array<struct<value: string, context: long>>, words: array<string>>")
     def find(texts: pa.Array) -> pa.Array:
-        values, held = [], []
+        values, held, words = [], [], []
         for t in texts.to_pylist():
             t = t or ""
             spans = find_values(t)
             values.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
             held.append([{"value": f"{k}:{t[a:b].lower()}", "context": _context(t, a, b)} for k, a, b in spans])
-        return pa.StructArray.from_arrays([pa.array(values, pa.list_(SPAN)), pa.array(held, pa.list_(HELD))],
-                                          ["values", "held"])
+            words.append(sorted({w for w, _, _ in _terms(t, spans)}) if spans else [])
+        return pa.StructArray.from_arrays([pa.array(values, pa.list_(SPAN)), pa.array(held, pa.list_(HELD)), pa.array(words, TERMS)],
+                                          ["values", "held", "words"])
 
     return docs.withColumn("found", find(F.col(text)))
 
@@ -125,23 +128,24 @@ def _places(texts: pa.Array, terms: pa.Array) -> pa.Array:
                      for t, wanted in zip(texts.to_pylist(), map(set, terms.to_pylist()))], pa.list_(PLACE))
 
 
-def revealing_terms(rows: DataFrame, held: DataFrame, threshold: float, support: int) -> DataFrame | None:
+def revealing_terms(rows: DataFrame, found: DataFrame, threshold: float, support: int) -> DataFrame | None:
     """``term``: the terms whose disclosure of any value is at least ``threshold``.
 
-    ``held`` lists each row's values.  A term and a value need ``support``
+    ``found`` lists each row's values, and the words of rows with values.  A term and a value need ``support``
     different contexts together, so copies of one text prove nothing.  Disclosure
     is 1 + ln P(value | term) / -ln P(value) over the documents of the corpus.
     None if no value has enough contexts.
     """
     spark = rows.sparkSession
+    held = found.select("row", F.explode("held").alias("h")).select("row", "h.*")
     with_value = write_table(spark, held.groupBy("value").agg(
         F.countDistinct("context").alias("contexts"), F.countDistinct("row").alias("with_value"))
         .where(F.col("contexts") >= support).drop("contexts"), "repeated-values")
     if not with_value.limit(1).count():
         return None
     held = held.join(with_value, "value", "left_semi").distinct()
-    holders = rows.join(held.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
-    pairs = write_table(spark, holders.select("row", F.explode(_different_terms("text")).alias("term")).join(held, "row")
+    holders = found.where(F.size("words") > 0).select("row", "words").dropDuplicates(["row"])
+    pairs = write_table(spark, holders.join(held, "row").select("row", "value", "context", F.explode("words").alias("term"))
                         .groupBy("value", "term").agg(F.countDistinct("context").alias("contexts"),
                                                       F.countDistinct("row").alias("together"))
                         .where(F.col("contexts") >= support), "revealing-pairs")
@@ -156,23 +160,41 @@ def revealing_terms(rows: DataFrame, held: DataFrame, threshold: float, support:
                        .where(1 + F.log(share) / information >= threshold).select("term").distinct(), "revealing-terms")
 
 
-def _find(docs: DataFrame, key: str, text: str, threshold: float, support: int) -> tuple[DataFrame, DataFrame]:
-    """Spans by form of each row, and the places of revealing words in all rows that have any.
-
-    Rows are told apart by key and text, so rows repeated whole share their spans.
-    """
+def _search(docs: DataFrame, key: str, text: str, threshold: float,
+            support: int) -> tuple[DataFrame, DataFrame, DataFrame | None, Callable[[], frozenset] | None]:
+    """Rows told apart by key and text, their values, and the revealing words: a table, or a set in each task if they are few."""
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(key).cast("string"), F.col(text)).alias("row"),
                        F.col(text).alias("text"))
-    found = write_table(spark, _with_values(rows, "text").select("key", "row", "found.values", "found.held"), "personal-values")
-    terms = revealing_terms(rows, found.select("row", F.explode("held").alias("h")).select("row", "h.*"), threshold, support)
-    if terms is None or not (n := terms.count()):
-        return found, spark.createDataFrame([], "row long, terms array<struct<start: long, end: long>>")
-    named = (rows.select("row", F.explode(_different_terms("text")).alias("term"))
-             .join(F.broadcast(terms) if n <= BROADCAST_TERMS else terms, "term", "left_semi")
-             .groupBy("row").agg(F.collect_set("term").alias("wanted")))
-    return found, write_table(spark, rows.join(named, "row").dropDuplicates(["row"])
-                              .select("row", _places("text", "wanted").alias("terms")), "revealing-words")
+    found = write_table(spark, _with_values(rows, "text").select("key", "row", "found.*"), "personal-values")
+    terms = revealing_terms(rows, found, threshold, support)
+    if terms is None:
+        return rows, found, None, frozenset
+    if terms.count() > BROADCAST_TERMS:
+        return rows, found, terms, None
+    sent = spark.sparkContext.broadcast(frozenset(r.term for r in terms.collect()))
+    return rows, found, terms, lambda: sent.value
+
+
+def _term_places(rows: DataFrame, terms: DataFrame | None, wanted: Callable[[], frozenset] | None) -> DataFrame:
+    """The places of revealing words in all rows that have any; rows repeated whole share theirs."""
+    if wanted is None:
+        named = (rows.select("row", F.explode(_different_terms("text")).alias("term")).join(terms, "term", "left_semi")
+                 .groupBy("row").agg(F.collect_set("term").alias("wanted")))
+        placed = rows.join(named, "row").select("row", _places("text", "wanted").alias("terms"))
+    else:
+        @F.arrow_udf(T.ArrayType(T.StructType().add("start", "long").add("end", "long")))
+        def places(texts: pa.Array) -> pa.Array:
+            return pa.array([[{"start": a, "end": b} for _, a, b in _terms_in(t or "", wanted())] for t in texts.to_pylist()],
+                            pa.list_(PLACE))
+
+        placed = rows.select("row", places("text").alias("terms")).where(F.size("terms") > 0)
+    return write_table(rows.sparkSession, placed.dropDuplicates(["row"]), "revealing-words")
+
+
+def _terms_in(text: str, wanted: frozenset) -> list[tuple[str, int, int]]:
+    """Where a text has any of the words, outside of values."""
+    return [(REVEALING, a, b) for w, a, b in _terms(text, find_values(text)) if w in wanted] if wanted else []
 
 
 def _listed(spans: str) -> F.Column:
@@ -188,10 +210,11 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     values and of revealing words (kind ``term``); ``base_sha256`` is the digest
     of the list without the words.  Null and empty texts have no spans.
     """
-    found, terms = _find(docs, key, text, threshold, support)
+    rows, found, terms, wanted = _search(docs, key, text, threshold, support)
+    terms = _term_places(rows, terms, wanted)
     counts = [F.size(F.expr(f"filter(values, s -> s.kind = '{k}')")).cast("long").alias(f"n_{k}") for k in KINDS]
     words = F.transform(F.coalesce("terms", F.array()), lambda s: F.concat_ws(":", F.lit(REVEALING), s["start"], s["end"]))
-    return (found.drop("held").join(terms, "row", "left")
+    return (found.drop("held", "words").join(terms, "row", "left")
             .select(F.col("key").alias(key), *counts, F.sha2(_listed("values"), 256).alias("base_sha256"),
                     F.concat_ws(",", F.when(F.size("values") > 0, _listed("values")),
                                 F.when(F.size(words) > 0, F.array_join(words, ","))).alias("spans")))
@@ -212,7 +235,15 @@ def sanitised(docs: DataFrame, key: str = "doc_id", text: str = "text", threshol
 
     All rows and columns stay; texts without personal data are unchanged.
     """
-    _, terms = _find(docs, key, text, threshold, support)
+    rows, _, terms, wanted = _search(docs, key, text, threshold, support)
+    if wanted is not None:
+        @F.arrow_udf("string")
+        def mask_all(texts: pa.Array) -> pa.Array:
+            return pa.array([t if t is None else _masked(t, find_values(t) + _terms_in(t, wanted())) for t in texts.to_pylist()],
+                            pa.string())
+
+        return docs.withColumn(text, mask_all(F.col(text)))
+    terms = _term_places(rows, terms, wanted)
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array, words: pa.Array) -> pa.Array:
@@ -220,6 +251,7 @@ def sanitised(docs: DataFrame, key: str = "doc_id", text: str = "text", threshol
                          for t, w in zip(texts.to_pylist(), words.to_pylist())], pa.string())
 
     row = F.xxhash64(F.col(key).cast("string"), F.col(text))
-    named = terms.select(F.col("row").alias("_row"), F.col("terms").alias("_terms"))
-    return (docs.withColumn("_row", row).join(named, "_row", "left")
-            .withColumn(text, mask(F.col(text), F.col("_terms"))).select(docs.columns))
+    row_name, terms_name = free_name(docs, "_row"), free_name(docs, "_terms")
+    named = terms.select(F.col("row").alias(row_name), F.col("terms").alias(terms_name))
+    return (docs.withColumn(row_name, row).join(named, row_name, "left")
+            .withColumn(text, mask(F.col(text), F.col(terms_name))).select(docs.columns))

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from ledgercast.llm.names import free_name
+
 SHAPES = 5
 
 
@@ -94,12 +96,12 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, key: str = "doc_id
     ``labels`` has ``quality`` (1 good, 0 bad) for some keys.  Good ones are the
     positives; their share among labelled documents estimates the class prior.
     At most ``sample`` positives and ``sample`` unlabelled documents are used,
-    chosen by a hash of the key.  Raises ``ValueError`` without any positive.
+    chosen by a hash of the key.  With nothing to learn from, every text scores the
+    share of good ones among labelled documents, or 1 if none is labelled.
     """
     known = labels.where(usable).where("quality is not null")
     good, total = known.agg(F.sum("quality"), F.count("*")).first()
-    if not good:
-        raise ValueError("no good documents to learn from")
+    share = (good or 0) / total if total else 1.0
     order = F.xxhash64(F.col(key).cast("string"))
     chosen = (known.where("quality = 1").select(key, F.lit(True).alias("positive")).orderBy(order, key).limit(sample)
               .unionByName(docs.where(usable).select(key, F.lit(False).alias("positive"))
@@ -108,9 +110,12 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, key: str = "doc_id
             .select("positive", _features("text").alias("features")).toArrow())
     x = np.array(rows["features"].to_pylist(), np.float32)
     positive = np.array(rows["positive"].to_pylist(), bool)
+    if not positive.any() or positive.all():
+        width = len(features(b""))
+        return QualityModel(np.zeros(width), np.zeros(width), float(np.log(max(share, 1e-9) / max(1 - share, 1e-9))))
     order = np.lexsort(x.T)
     x, positive = x[order], positive[order]
-    return fit_positive_unlabelled(x[positive], x[~positive], good / total)
+    return fit_positive_unlabelled(x[positive], x[~positive], share)
 
 
 def with_score(docs: DataFrame, model: QualityModel, text: str = "text", name: str = "score") -> DataFrame:
@@ -141,6 +146,6 @@ def quality_scores(docs: DataFrame, labels: DataFrame, accept: float = 0.7, key:
 def accepted(docs: DataFrame, labels: DataFrame, accept: float = 0.7, key: str = "doc_id",
              text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``accept``, all their columns unchanged."""
-    name = "_quality_score"
+    name = free_name(docs, "_quality_score")
     model = train(docs, labels, ~held_out(key), key, text)
     return with_score(docs, model, text, name).where(F.col(name) >= accept).drop(name)

@@ -21,7 +21,8 @@ from sentencepiece import sentencepiece_model_pb2
 from ledgercast.llm.files import on_executors
 
 META = "▁"
-REMEMBERED = 1_000_000
+#: Words whose pieces each Python worker remembers: about 20 MB.
+REMEMBERED = 100_000
 
 
 class CharacterMap:
@@ -166,6 +167,7 @@ def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFra
             found, places = encoder().encode(t.as_py() or "")
             ids.append(encoder().with_ends(found).astype(np.int32))
             ends.append(places.astype(np.int64))
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int64()))],
                                           ["ids", "ends"])
 

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgercast.llm.components import connected_components
+from ledgercast.llm.names import free_name
 from ledgercast.llm.sorted_groups import group_starts, whole_groups
 from ledgercast.plans.common import write_table
 
@@ -187,6 +188,7 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     first = groups.where("key = component_id").groupBy("component_id").agg(F.min("row").alias("first"))
     removed = (groups.where("key != component_id").select("row")
                .unionByName(groups.where("key = component_id").join(first, "component_id").where("row != first").select("row")))
-    kept = docs.withColumn("_row", _row(key, text)).join(removed.distinct().withColumnRenamed("row", "_row"), "_row", "left_anti")
-    return (kept.where(F.col(key).isNotNull()).dropDuplicates(["_row"])
+    name = free_name(docs, "_row")
+    kept = docs.withColumn(name, _row(key, text)).join(removed.distinct().withColumnRenamed("row", name), name, "left_anti")
+    return (kept.where(F.col(key).isNotNull()).dropDuplicates([name])
             .unionByName(kept.where(F.col(key).isNull())).select(docs.columns))
