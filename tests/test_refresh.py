@@ -8,7 +8,6 @@ import pytest
 from compare import norm, rows_of_spark
 from pyspark.sql import functions as F
 
-from ledgercast.operators.lookups import checked_lookups
 from ledgercast.operators.recurring import recurring_payments
 from ledgercast.plans import exports, features, ingest, ledger
 from ledgercast.sources.tables import LEDGER_COLUMNS, ddl, read_csv_table, write_csv_table
