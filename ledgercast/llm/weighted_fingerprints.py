@@ -7,7 +7,7 @@ together with the step its weight has reached.  Two texts have the same sample i
 place with a probability equal to their generalised Jaccard similarity (shared weight
 over combined weight), so the share of equal places estimates it.
 
-Everything runs as built-in SQL functions, within a row.
+Everything runs as built-in functions; the samples are drawn in compiled expressions.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ledgercast.plans.common import write_table
 
 PLACES = 64
+#: Places whose samples one row computes together; more would make compiled methods too long for the JVM to optimise.
+TOGETHER = 8
 #: A sample packed into a long, so that the least long has the least value: value
 #: (40 bits), and the code that goes into the fingerprint.
 VALUE_SHIFT, CODE_DIGITS = 16, 4
@@ -24,40 +26,52 @@ VALUE_SHIFT, CODE_DIGITS = 16, 4
 WINDOW_BITS, GROUP_BITS = 10, 16
 
 
-def _bound(name: str, value: str, body: str) -> str:
-    """SQL for ``body`` with ``name`` standing for ``value``, which is computed once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _uniform(bits: Column, lowest_bit: int) -> Column:
+    """A number between 0 and 1 from 20 bits of a hash."""
+    return (F.shiftrightunsigned(bits, lowest_bit).bitwiseAND(F.lit(1048575)) + 0.5) / 1048576.0
 
 
-def _uniform(name: str, lowest_bit: int) -> str:
-    """SQL for a number between 0 and 1 from 20 bits of a hash."""
-    return f"(((shiftrightunsigned({name}, {lowest_bit}) & 1048575) + 0.5D) / 1048576)"
+def _sample(place: Column) -> Column:
+    """A weighted word's sample in one place: its value above, and the code for the fingerprint below."""
+    p, q = (F.xxhash64("word", place + draw * PLACES) for draw in (0, 1))
+    # ln(sample value) = ln c - r (t - b) - r, where r and c are gamma (2, 1), b is
+    # uniform and t = floor(ln weight / r + b).
+    r, c = -F.ln(_uniform(p, 0) * _uniform(p, 20)), -F.ln(_uniform(q, 0) * _uniform(q, 20))
+    b = _uniform(q, 40)
+    t = F.floor(F.col("log_weight") / r + b)
+    value = F.greatest(F.ln(c) - r * (t - b + 1.0), F.lit(-200.0)) + 220.0
+    code = (F.shiftrightunsigned(p, 48) + t * 40503).bitwiseAND(F.lit(65535))
+    return F.shiftleft((value * 4294967296.0).cast("long"), VALUE_SHIFT).bitwiseOR(code)
 
 
-def fingerprint(text: str) -> Column:
-    """Fingerprint of a column's text, in hex digits; texts without words have all zeros."""
+def _weighted_words(text: str) -> Column:
+    """The different words of a text as hashes, each with the logarithm of its number of occurrences."""
     hashes = rf"sort_array(transform(array_remove(split({text}, '[\\x20\\x09-\\x0D]+'), ''), w -> xxhash64(w)))"
-    ends = "filter(sequence(0, size(h) - 1), i -> i = size(h) - 1 or h[i] != h[i + 1])"
-    # ln(sample value) = ln c - r (t - b) - r, where r and c are gamma (2, 1), b is
-    # uniform and t = floor(ln weight / r + b).
-    sample = _bound("u", "struct(xxhash64(v.word, place, 1) as p, xxhash64(v.word, place, 2) as q)", _bound(
-        "g", f"struct(-ln({_uniform('u.p', 0)} * {_uniform('u.p', 20)}) as r, "
-             f"-ln({_uniform('u.q', 0)} * {_uniform('u.q', 20)}) as c, {_uniform('u.q', 40)} as b)", _bound(
-                 "t", "floor(v.weight / g.r + g.b)",
-                 f"shiftleft(cast((greatest(ln(g.c) - g.r * (t - g.b + 1), -200) + 220) * 4294967296D as bigint), {VALUE_SHIFT}) "
-                 "| (xxhash64(v.word, place, t) & 65535)")))
-    weighted = "transform(e, (x, j) -> struct(h[x] as word, ln(x - if(j = 0, -1, e[j - 1])) as weight))"
-    code = f"lower(lpad(hex(array_min(transform(d, v -> {sample})) & 65535), {CODE_DIGITS}, '0'))"
-    return F.expr(_bound("h", hashes, f"if(size(h) = 0, repeat('0', {PLACES * CODE_DIGITS}), " + _bound("e", ends, _bound(
-        "d", weighted, f"array_join(transform(sequence(0, {PLACES - 1}), place -> {code}), '')")) + ")"))
+    ends = "filter(sequence(1, size(h)), i -> i = size(h) or h[i - 1] != h[i])"
+    weighted = "transform(e, (x, j) -> struct(h[x - 1] as word, ln(x - if(j = 0, 0, e[j - 1])) as log_weight))"
+    return F.expr(f"transform(array({hashes}), h -> if(size(h) = 0, null, transform(array({ends}), e -> {weighted})[0]))[0]")
+
+
+def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+    """``keys`` and each text's ``fingerprint`` in hex digits; texts without words have all zeros.
+
+    ``keys`` tell the texts apart.  Words are spread over rows, where compiled code draws
+    their samples; the least ones are found before anything is shuffled.
+    """
+    first = F.sequence(F.lit(0), F.lit(PLACES - TOGETHER), F.lit(TOGETHER))
+    least = (texts.select(*keys, F.inline_outer(_weighted_words(text))).withColumn("first", F.explode(first))
+             .groupBy(*keys, "first").agg(*[F.min(_sample(F.col("first") + i)).alias(f"s{i}") for i in range(TOGETHER)]))
+    codes = [F.lpad(F.hex(F.coalesce(F.col(f"s{i}"), F.lit(0)).bitwiseAND(F.lit(65535))), CODE_DIGITS, "0")
+             for i in range(TOGETHER)]
+    parts = least.select(*keys, F.struct("first", F.lower(F.concat(*codes)).alias("codes")).alias("part"))
+    return parts.groupBy(*keys).agg(F.array_join(F.array_sort(F.collect_list("part"))["codes"], "").alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of places in which two fingerprints agree."""
     place = f"substr({{}}, {CODE_DIGITS} * i + 1, {CODE_DIGITS})"
-    return F.expr(_bound("f", f"struct({a} as a, {b} as b)",
-                         f"if(f.a = f.b, 1D, size(filter(sequence(0, {PLACES - 1}), i -> {place.format('f.a')} "
-                         f"= {place.format('f.b')})) / {PLACES}D)"))
+    return F.expr(f"if({a} = {b}, 1D, size(filter(sequence(0, {PLACES - 1}), i -> {place.format(a)} = {place.format(b)})) "
+                  f"/ {PLACES}D)")
 
 
 def _following(keys: DataFrame, levels: int = 2) -> DataFrame:
@@ -90,34 +104,33 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
     last document of each such group is joined to the first of the next group.
     """
     spark = docs.sparkSession
-    near = Window.partitionBy("bucket").orderBy("key", "own")
-    placed = (docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-              .withColumn("own", fingerprint("text"))
-              .withColumn("bucket", F.coalesce(F.shiftright("key", WINDOW_BITS), F.lit(-(1 << 62))))
-              .withColumn("next_text", F.lead("text").over(near)).withColumn("next_own", F.lead("own").over(near))
-              .withColumn("opens", F.row_number().over(near) == 1))
-    last = F.col("next_own").isNull()
-    rows = write_table(spark, _edited(placed).select(
-        "key", "bucket", "n_chars", "own", "edited_sha256", "edited", "near_edited", "near_next", "opens",
-        last.alias("closes"), F.when(last | F.col("opens"), F.col("text")).alias("text")), "fingerprints")
-    buckets = write_table(spark, _following(rows.where("opens").select(F.col("bucket").alias("k"))), "buckets")
+    near = Window.partitionBy("bucket").orderBy("key", "text")
+    head = F.substring("next_text", F.lit(1), F.floor(F.col("n_chars") / 2).cast("int"))
+    placed = write_table(spark, docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+                         .withColumn("n_chars", F.char_length("text").cast("long"))
+                         .withColumn("bucket", F.coalesce(F.shiftright("key", WINDOW_BITS), F.lit(-(1 << 62))))
+                         .withColumn("place", F.row_number().over(near)).withColumn("next_text", F.lead("text").over(near))
+                         .select("key", "bucket", "place", "n_chars", "text", head.alias("head"),
+                                 F.col("next_text").isNull().alias("closes")), "placed_texts")
+    opening = placed.where("place = 1")
+    buckets = write_table(spark, _following(opening.select(F.col("bucket").alias("k"))), "buckets")
     lowest = buckets.agg(F.min("k")).first()[0]
-    opening = rows.where("opens").select(F.col("bucket").alias("following"), F.col("text").alias("next_text"),
-                                         F.col("own").alias("next_own"))
-    closing = (rows.where("closes").select("key", "bucket", "text", "own")
-               .join(buckets.select(F.col("k").alias("bucket"),
-                                    F.coalesce("following", F.lit(lowest).cast("long")).alias("following")), "bucket")
-               .join(opening, "following"))
-    columns = ["key", "n_chars", "edited_sha256", "own", "edited", "near_edited", "near_next"]
-    return (rows.where("not closes").select(columns).unionByName(_edited(closing).select(columns))
-            .toDF(key, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"))
-
-
-def _edited(rows: DataFrame) -> DataFrame:
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    return (rows.withColumn("n_chars", F.char_length("text").cast("long"))
-            .withColumn("edited_text", F.concat(F.expr("left(text, cast(n_chars as int) - cast(floor(n_chars / 2) as int))"),
-                                                F.substring("next_text", F.lit(1), half)))
-            .withColumn("edited_sha256", F.sha2("edited_text", 256))
-            .withColumn("edited", F.when(F.col("edited_text").isNotNull(), fingerprint("edited_text")))
-            .withColumn("near_edited", likeness("own", "edited")).withColumn("near_next", likeness("own", "next_own")))
+    after = buckets.select(F.col("k").alias("bucket"), F.coalesce("following", F.lit(lowest).cast("long")).alias("next_bucket"))
+    closing = (placed.where("closes").drop("head").join(after, "bucket")
+               .join(opening.select(F.col("bucket").alias("next_bucket"), F.col("text").alias("next_text")), "next_bucket")
+               .withColumn("head", head).withColumn("next_place", F.lit(1)))
+    columns = ["key", "bucket", "place", "next_bucket", "next_place", "n_chars", "text",
+               F.expr("concat(left(text, cast(n_chars - floor(n_chars / 2) as int)), head)").alias("edited_text")]
+    rows = (placed.where("not closes").withColumn("next_bucket", F.col("bucket")).withColumn("next_place", F.col("place") + 1)
+            .select(columns).unionByName(closing.select(columns)))
+    sides = rows.select("bucket", "place", F.expr("inline(array(struct(false as edited, text), struct(true as edited, edited_text as text)))"))
+    found = write_table(spark, fingerprints(sides, ["bucket", "place", "edited"]), "fingerprints")
+    own = found.where("not edited").select("bucket", "place", "fingerprint")
+    edited = found.where("edited").select("bucket", "place", F.col("fingerprint").alias("edited_fingerprint"))
+    following = own.toDF("next_bucket", "next_place", "next_fingerprint")
+    return (rows.select("key", "bucket", "place", "next_bucket", "next_place", "n_chars",
+                        F.sha2("edited_text", 256).alias("edited_sha256"))
+            .join(own, ["bucket", "place"]).join(edited, ["bucket", "place"]).join(following, ["next_bucket", "next_place"])
+            .select(F.col("key").alias(key), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                    likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+                    likeness("fingerprint", "next_fingerprint").alias("near_next")))

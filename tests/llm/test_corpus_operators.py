@@ -156,8 +156,9 @@ def test_fingerprints_of_texts_with_one_frequent_word(spark):
     # Shared weight over combined weight: 5000 / 5600, and 300 / 5300.
     df = spark.createDataFrame([("often " * 5000 + others("a"), "often " * 5000 + others("b"), 0.89),
                                 ("often " * 5000 + others("a"), others("a"), 0.06)], "a string, b string, true double")
-    found = (df.withColumn("a", weighted_fingerprints.fingerprint("a")).withColumn("b", weighted_fingerprints.fingerprint("b"))
-             .withColumn("near", weighted_fingerprints.likeness("a", "b")).collect())
+    a, b = (weighted_fingerprints.fingerprints(df, ["true"], side).withColumnRenamed("fingerprint", side) for side in "ab")
+    found = a.join(b, "true").withColumn("near", weighted_fingerprints.likeness("a", "b")).collect()
+    assert len(found) == 2
     assert all(abs(r.near - r.true) < 0.15 for r in found)
 
 
