@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.operators import ledger as ledger_ops
-from ledgercast.operators import refresh, upsert
+from ledgercast.operators import history, refresh, upsert
 from ledgercast.plans.common import load, write_table
 from ledgercast.session import run_dir
 from ledgercast.sources import uploads as up
@@ -75,3 +75,18 @@ def cashflow_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     write_table(spark, refresh.refreshed_cashflow(monthly, changed), "monthly_cashflow", folder)
     write_table(spark, upsert.ledger_upsert(ledger, valid, arrived), "merged", folder)
     return changed
+
+
+def ledger_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       state_dir: str | None = None) -> DataFrame:
+    """Write every version of each ledger entry with the time it was in force.
+
+    ``history.ledger_as_of`` rebuilds the ledger of any moment from it.  With the folder
+    of an earlier run as ``state_dir``, the uploads continue that run's history; those it
+    already holds change nothing.
+    """
+    folder = out_dir or run_dir(spark, "ledger_history")
+    valid, _ = ingest_uploads(spark, tables_dir, f"{folder}/ingest")
+    stored = (history.first_versions(LedgerTables.load(spark, tables_dir).ledger) if state_dir is None
+              else spark.read.parquet(f"{state_dir}/history"))
+    return write_table(spark, history.ledger_history(stored, valid), "history", folder)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.operators import ledger as ops
-from ledgercast.operators import recurring
+from ledgercast.operators import recurring, shortfall
 from ledgercast.plans.common import load, write_table
 from ledgercast.sources.tables import LedgerTables
 
@@ -78,3 +78,9 @@ def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments that recur on a fixed day of the month, such as salaries, and the months that lack one."""
     t, lk = load(spark, tables_dir)
     return recurring.recurring_payments(t.ledger, lk)
+
+
+def monthly_cash_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each user's spending runs ahead of income within each month."""
+    t, lk = load(spark, tables_dir)
+    return shortfall.monthly_shortfall(t.ledger, lk)
