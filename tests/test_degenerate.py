@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgercast.ml import linear, trees
+from ledgercast.ml import boosting, linear
 from ledgercast.ml.design import Design
 from ledgercast.operators import features, ledger, profiling
 from ledgercast.operators.lookups import checked_lookups
@@ -62,11 +62,11 @@ def test_saved_models_predict_the_same(spark, tmp_path):
     p1 = df.select(model.predict_column().alias("p")).collect()
     p2 = df.select(again.predict_column().alias("p")).collect()
     assert p1 == p2
-    vec = design.vectors(df)
-    gbt = trees.BoostSettings(rounds=5, learning_rate=0.2, depth=3).estimator().fit(vec)
-    state.save_boosted(gbt, folder)
-    loaded = state.load_boosted(folder)
-    assert gbt.transform(vec).select("prediction").collect() == loaded.transform(vec).select("prediction").collect()
+    rows = design.arrays(df)
+    boosted = boosting.fit(rows, boosting.BoostSettings(rounds=5, learning_rate=0.2, depth=3)).model
+    state.save_boosted(spark, boosted, folder)
+    loaded = state.load_boosted(spark, folder)
+    assert boosted.transform(rows).select("prediction").collect() == loaded.transform(rows).select("prediction").collect()
 
 
 def test_window_across_a_year_boundary(spark, lookups):
