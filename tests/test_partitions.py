@@ -10,6 +10,7 @@ from ledgercast.operators.lookups import checked_lookups
 
 PROFILES = {
     "scaler_stats": lambda ledger, lookups: ops.scaler_stats(ledger),
+    "scaled_amounts": lambda ledger, lookups: ops.scaled_amounts(ledger, ops.scaler_stats(ledger)),
 }
 
 
