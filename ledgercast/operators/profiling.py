@@ -57,7 +57,7 @@ def constant_columns(ledger: DataFrame) -> DataFrame:
 
 def directed_amounts(ledger: DataFrame, lookups: Lookups) -> DataFrame:
     """Non-null amounts of In and Out entries, each entry once, with integer cents."""
-    rows = distinct_entries(ledger.select("entry_id", "transaction_type", "amount"))
+    rows = distinct_entries(ledger.select("entry_id", "transaction_type", "amount"), merge=False)
     types = lookups.entry_types.select("type", "direction")
     rows = rows.join(types, rows["transaction_type"] == types["type"])
     rows = rows.where(F.col("direction").isin(*DIRECTIONS) & F.col("amount").isNotNull())
