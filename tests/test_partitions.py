@@ -6,13 +6,14 @@ from decimal import Decimal
 import pytest
 
 from ledgercast.operators import ledger as ops
-from ledgercast.operators import profiling
+from ledgercast.operators import profiling, reports
 from ledgercast.operators.lookups import checked_lookups
 
 PROFILES = {
     "scaler_stats": lambda ledger, lookups: ops.scaler_stats(ledger),
     "scaled_amounts": lambda ledger, lookups: ops.scaled_amounts(ledger, ops.scaler_stats(ledger)),
     "directed_amounts": profiling.directed_amounts,
+    "approx_amount_quantiles": reports.approx_amount_quantiles,
 }
 
 
