@@ -180,7 +180,7 @@ def amount_summary(counts: DataFrame) -> DataFrame:
 
 def category_counts(ledger: DataFrame, lookups: Lookups) -> DataFrame:
     """Row counts of the enriched ledger by type label, agent, merchant label and month."""
-    rows = enriched_ledger(ledger, lookups)
+    rows = enriched_ledger(ledger, lookups, merge=False)
     cells = F.array(
         F.struct(F.lit("type_label").alias("dimension"), F.col("type_label").alias("value")),
         F.struct(F.lit("agent").alias("dimension"), F.col("agent").alias("value")),

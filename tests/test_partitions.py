@@ -14,6 +14,7 @@ PROFILES = {
     "scaled_amounts": lambda ledger, lookups: ops.scaled_amounts(ledger, ops.scaler_stats(ledger)),
     "directed_amounts": profiling.directed_amounts,
     "approx_amount_quantiles": reports.approx_amount_quantiles,
+    "category_counts": profiling.category_counts,
 }
 
 
