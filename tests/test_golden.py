@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import EXPENSE, INCOME
 from ledgercast.operators import features, ledger
@@ -106,6 +107,20 @@ def test_parity_semantics(golden):
     assert inc["u1"].counts["type=Salary"] == pytest.approx((3 - 4 * p) / math.sqrt(p * (1 - p)))
 
 
+def test_short_rows_are_brought_together_before_wide_rows_are_made(spark, data_root, capsys):
+    from ledgercast.plans.common import load
+
+    t, lk = load(spark, f"{data_root}/sf0.001")
+    rows = features.labelled_entries(t.ledger, lk)
+    groups = [features.CountGroup("a", "In", None), features.CountGroup("b", None, None), features.CountGroup("c", "Out", None)]
+    wide = features.user_aggregate(rows, [], lk.vocabulary(), groups)
+    wide.explain()
+    assert "REBALANCE_PARTITIONS_BY_COL" in capsys.readouterr().out
+    plain = rows.groupBy("user_id").agg(F.count_if(F.col("direction") == "In").alias("a"), F.count(F.lit(1)).alias("b"),
+                                        F.count_if(F.col("direction") == "Out").alias("c")).collect()
+    assert sorted(plain) == sorted(wide.select("user_id", "a__rows", "b__rows", "c__rows").collect())
+
+
 def test_large_vocabulary_path_gives_the_same_counts(spark, data_root, monkeypatch):
     from ledgercast.plans.common import load
 
