@@ -149,6 +149,18 @@ def test_fingerprints_estimate_weighted_overlap(docs, texts, empty):
     assert weighted_fingerprints.edited_fingerprints(empty).count() == 0
 
 
+def test_fingerprints_without_near_words_are_drawn_from_all_words(spark, monkeypatch):
+    texts = ["", None, "one", "one one two"] + [" ".join(f"w{i * j % 50}" for j in range(3 * i)) for i in range(1, 20)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = by_id(weighted_fingerprints._drawn(df, ["doc_id"], "text", False))
+    for near in (16.0, 2.0, 0.01):
+        monkeypatch.setattr(weighted_fingerprints, "NEAR", near)
+        quick = weighted_fingerprints._drawn(df, ["doc_id"], "text", True)
+        assert near == 16.0 or quick.where("fingerprint is null").count() > 0
+        found = by_id(weighted_fingerprints.fingerprints(df, ["doc_id"]))
+        assert {k: r.fingerprint for k, r in found.items()} == {k: r.fingerprint.hex() for k, r in expected.items()}
+
+
 def test_fingerprints_of_texts_with_one_frequent_word(spark):
     def others(name):
         return " ".join(f"{name}{i}" for i in range(300))
